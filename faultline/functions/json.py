@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import ArrayType
+
 from faultline.schemas import TEXT_MAP
 
 # Kinds of file content, in the order they are checked.
@@ -60,4 +62,43 @@ def text_map(json_text: Column) -> Column:
     Keys keep their spelling (``Accept`` and ``accept`` stay apart); string values
     come as-is, numbers and literals as their JSON text, nested values as compact JSON.
     """
-    return F.when(first_char(json_text) == "{", F.from_json(json_text, TEXT_MAP))
+    parsed = F.from_json(json_text, TEXT_MAP)
+    nested = F.transform_values(
+        parsed, lambda k, v: F.when(F.substring(v, 1, 1).isin("{", "["), nested_text(v)).otherwise(v)
+    )
+    return F.when(first_char(json_text) == "{", nested)
+
+
+# Spark writes characters outside the Basic Multilingual Plane (emoji) as
+# surrogate-pair escapes when it captures a nested value as text.
+_SURROGATE_PAIR = r"\\u([dD][89abAB][0-9a-fA-F]{2})\\u([dD][c-fC-F][0-9a-fA-F]{2})"
+
+
+def unescape_surrogates(text: Column) -> Column:
+    """Replace ``\\uD83D\\uDD25``-style escape pairs in captured JSON text by the character."""
+    parts = F.split(text, _SURROGATE_PAIR)
+    pairs = F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0)
+    chars = F.transform(
+        pairs, lambda p: F.decode(F.unhex(F.concat(F.substring(p, 3, 4), F.substring(p, 9, 4))), "UTF-16BE")
+    )
+    joined = F.aggregate(
+        F.sequence(F.lit(0), F.size(chars) - 1),
+        parts.getItem(0),
+        lambda acc, i: F.concat(acc, F.get(chars, i), F.get(parts, i + 1)),
+    )
+    return F.when(text.contains("\\u"), F.when(F.size(chars) > 0, joined).otherwise(text)).otherwise(text)
+
+
+def nested_text(json_text: Column) -> Column:
+    """A nested value captured as JSON text, with characters written as themselves."""
+    return unescape_surrogates(json_text)
+
+
+def parse_object(text: Column, schema) -> Column:
+    """``text`` parsed as ``schema`` when it is exactly one JSON object, else null.
+
+    Same single-pass check as for error files: the text is wrapped in brackets
+    and read as an array, which fails on anything but one complete value.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
+    return F.when(first_char(text) == "{", F.get(wrapped, 0))

@@ -144,3 +144,21 @@ def classify_files(files: DataFrame, schema: StructType, *, check_timestamp: boo
 def quarantined(classified: DataFrame) -> DataFrame:
     """``(file_path, reason)`` for every quarantined file of :func:`classify_files`."""
     return classified.where(F.col("reason").isNotNull()).select("file_path", "reason")
+
+
+def document_texts(files: DataFrame, *, json_only: bool = True) -> DataFrame:
+    """One row per document with its JSON text: ``source_file, doc_index, text``."""
+    if json_only:
+        files = json_files(files)
+    text = F.col("content")
+    head = J.first_char(text)
+    arr = F.when(head == "[", F.from_json(_wrapped(text), "array<array<string>>"))
+    valid_object = (head == "{") & J.is_single_json_value(text)
+    texts = (
+        F.when(valid_object, F.array(text))
+        .when(arr.isNotNull(), F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_single_json_value(e)))
+        .otherwise(F.array().cast("array<string>"))
+    )
+    return files.select(F.col("file_path").alias("source_file"), F.posexplode(texts).alias("_pos", "text")).select(
+        "source_file", (F.col("_pos") + 1).cast("int").alias("doc_index"), "text"
+    )
