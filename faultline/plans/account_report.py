@@ -15,6 +15,7 @@ from faultline.operators import incidents as I
 from faultline.session import scratch_path
 from faultline.sinks.files import replace_staged
 from faultline.sources.tables import error_files
+from faultline.plans.error_reports import VALID_INSTANT_SQL
 
 EXAMPLE_ACCOUNT = "ACC-1007"
 
@@ -122,3 +123,58 @@ def account_report(
     finally:
         fields.unpersist()
     return spark.read.parquet(f"{output}/summary")
+
+
+# Reference SQL (DuckDB) for the account report's parts, for account 'ACC-1007'.
+_INCIDENTS_SQL = """
+WITH files AS (
+    SELECT file_path, content FROM error_files
+    WHERE suffix(file_path, '.json') AND json_valid(content) AND json_type(content) = 'OBJECT'
+),
+fields AS (
+    SELECT file_path AS source_file,
+           json_extract_string(content, '$.OccurredOn') AS o,
+           CASE WHEN json_type(content, '$.UserCustomData') = 'OBJECT'
+                THEN json_extract_string(content, '$.UserCustomData.tableName') END AS table_name,
+           CASE WHEN json_type(content, '$.Request.QueryString') = 'OBJECT'
+                THEN json_extract_string(content, '$.Request.QueryString.lac') END AS lac
+    FROM files
+),
+incidents AS (
+    SELECT source_file, CAST(substr(o, 1, 10) AS DATE) AS date, table_name, lac FROM fields
+    WHERE """ + VALID_INSTANT_SQL + """
+)
+"""
+
+ACCOUNT_DAILY_COUNTS_SQL = _INCIDENTS_SQL + """
+SELECT date, count(*) AS error_count FROM incidents WHERE lac = 'ACC-1007' GROUP BY date ORDER BY date DESC
+"""
+
+ACCOUNT_TABLE_COUNTS_SQL = _INCIDENTS_SQL + """
+SELECT table_name, count(*) AS error_count FROM incidents
+WHERE lac = 'ACC-1007' AND table_name IS NOT NULL GROUP BY table_name ORDER BY table_name
+"""
+
+ACCOUNT_DATE_RANGE_SQL = _INCIDENTS_SQL + """
+SELECT min(date) AS min_date, max(date) AS max_date FROM incidents WHERE lac = 'ACC-1007'
+"""
+
+ACCOUNT_TOTAL_INCIDENTS_SQL = _INCIDENTS_SQL + """
+SELECT 'ACC-1007' AS account_code, count(*) AS total_errors FROM incidents WHERE lac = 'ACC-1007'
+"""
+
+ACCOUNT_INCIDENTS_SQL = _INCIDENTS_SQL + """
+SELECT source_file, date, table_name FROM incidents WHERE lac = 'ACC-1007'
+"""
+
+ACCOUNT_DAILY_STATS_SQL = _INCIDENTS_SQL + """,
+daily AS (SELECT date, count(*) AS c FROM incidents WHERE lac = 'ACC-1007' GROUP BY date)
+SELECT count(c) AS count, avg(c) AS mean, CASE WHEN count(c) > 1 THEN stddev_samp(c) END AS std,
+       min(c) AS min, quantile_cont(c, 0.25) AS q25, quantile_cont(c, 0.5) AS q50,
+       quantile_cont(c, 0.75) AS q75, max(c) AS max
+FROM daily
+"""
+
+ALL_ACCOUNTS_DAILY_COUNTS_SQL = _INCIDENTS_SQL + """
+SELECT lac AS account_code, date, count(*) AS error_count FROM incidents WHERE lac IS NOT NULL GROUP BY 1, 2
+"""

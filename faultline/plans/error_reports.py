@@ -371,3 +371,105 @@ def field_null_rates(spark: SparkSession, root: str) -> DataFrame:
     return wide.select("documents", F.inline(rows)).select(
         "field", "documents", F.col("missing").cast("long"), F.col("empty").cast("long")
     )
+
+
+# Reference SQL (DuckDB) over the lake tables registered as views by name.
+# ERROR_DOCUMENTS_CTE: one row per document - objects, and the object elements
+# of top-level arrays - of the ``.json`` files.
+ERROR_DOCUMENTS_CTE = """
+WITH files AS (
+    SELECT file_path, content, CASE WHEN json_valid(content) THEN json_type(content) END AS kind
+    FROM error_files
+    WHERE suffix(file_path, '.json') AND length(trim(content, ' ' || chr(9) || chr(10) || chr(13))) > 0
+),
+elements AS (
+    SELECT file_path, unnest(json_extract(content, '$[*]')) AS doc FROM files WHERE kind = 'ARRAY'
+),
+docs AS (
+    SELECT file_path AS source_file, CAST(content AS JSON) AS doc FROM files WHERE kind = 'OBJECT'
+    UNION ALL
+    SELECT file_path, doc FROM elements WHERE json_type(doc) = 'OBJECT'
+)
+"""
+
+# Valid ISO-8601 occurrence time ``o`` (used inside the reference SQL).
+VALID_INSTANT_SQL = """(
+    regexp_full_match(o, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})')
+    AND try_strptime(substr(o, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+    AND (right(o, 1) = 'Z' OR (try_cast(substr(o, length(o) - 4, 2) AS INT) <= 23
+                                AND try_cast(right(o, 2) AS INT) <= 59))
+)"""
+
+IP_SUMMARY_SQL = ERROR_DOCUMENTS_CTE + """
+SELECT json_extract_string(doc, '$.Request.IpAddress') AS RequestIpAddress, count(*) AS IpCount
+FROM docs GROUP BY 1 ORDER BY IpCount DESC, RequestIpAddress ASC NULLS LAST
+"""
+
+TOP_IPS_SQL = ERROR_DOCUMENTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY IpCount DESC, RequestIpAddress ASC NULLS LAST) AS INT) AS rank,
+       RequestIpAddress, IpCount
+FROM (SELECT json_extract_string(doc, '$.Request.IpAddress') AS RequestIpAddress, count(*) AS IpCount
+      FROM docs GROUP BY 1)
+ORDER BY rank LIMIT 20
+"""
+
+DISTINCT_IPS_SQL = ERROR_DOCUMENTS_CTE + """
+SELECT DISTINCT json_extract_string(doc, '$.Request.IpAddress') AS RequestIpAddress FROM docs
+"""
+
+IP_FRAME_COUNTS_SQL = ERROR_DOCUMENTS_CTE + """
+SELECT RequestIpAddress, IpCount FROM (
+    SELECT json_extract_string(doc, '$.Request.IpAddress') AS RequestIpAddress,
+           sum(CASE WHEN json_type(doc, '$.Error.StackTrace') = 'ARRAY'
+                    THEN json_array_length(doc, '$.Error.StackTrace') ELSE 0 END) AS IpCount
+    FROM docs GROUP BY 1)
+WHERE IpCount > 0
+ORDER BY IpCount DESC, RequestIpAddress ASC NULLS LAST
+"""
+
+ERROR_ROW_COUNTS_SQL = ERROR_DOCUMENTS_CTE + """
+SELECT (SELECT count(*) FROM error_files WHERE suffix(file_path, '.json')) AS json_files,
+       (SELECT count(*) FROM docs) AS narrow_rows,
+       (SELECT coalesce(sum(CASE WHEN json_type(doc, '$.Error.StackTrace') = 'ARRAY'
+                                 THEN json_array_length(doc, '$.Error.StackTrace') ELSE 0 END), 0) FROM docs) AS wide_rows
+"""
+
+DATED_DOCUMENTS_CTE = ERROR_DOCUMENTS_CTE + """,
+timed AS (SELECT source_file, doc, json_extract_string(doc, '$.OccurredOn') AS o FROM docs),
+dated AS (SELECT source_file, doc, o, CAST(substr(o, 1, 10) AS DATE) AS date FROM timed WHERE """ + VALID_INSTANT_SQL + """)
+"""
+
+IP_DAILY_COUNTS_SQL = DATED_DOCUMENTS_CTE + """
+SELECT json_extract_string(doc, '$.Request.IpAddress') AS RequestIpAddress, date, count(*) AS error_count
+FROM dated GROUP BY 1, 2
+"""
+
+ERROR_CLASS_DAILY_COUNTS_SQL = DATED_DOCUMENTS_CTE + """
+SELECT json_extract_string(doc, '$.Error.ClassName') AS error_class, date, count(*) AS error_count
+FROM dated GROUP BY 1, 2
+"""
+
+MACHINE_ERROR_COUNTS_SQL = ERROR_DOCUMENTS_CTE + """,
+timed AS (SELECT doc, json_extract_string(doc, '$.OccurredOn') AS o FROM docs)
+SELECT json_extract_string(doc, '$.MachineName') AS machine,
+       count(*) AS documents,
+       count(DISTINCT json_extract_string(doc, '$.Request.IpAddress')) AS distinct_ips,
+       min(CASE WHEN """ + VALID_INSTANT_SQL + """ THEN CAST(substr(o, 1, 10) AS DATE) END) AS first_date,
+       max(CASE WHEN """ + VALID_INSTANT_SQL + """ THEN CAST(substr(o, 1, 10) AS DATE) END) AS last_date
+FROM timed GROUP BY 1
+"""
+
+USER_AGENT_COUNTS_SQL = ERROR_DOCUMENTS_CTE + """
+SELECT CASE WHEN json_type(doc, '$.Request.Headers') = 'OBJECT'
+            THEN json_extract_string(doc, '$.Request.Headers."User-Agent"') END AS user_agent,
+       count(*) AS documents,
+       count(DISTINCT json_extract_string(doc, '$.Request.IpAddress')) AS distinct_ips
+FROM docs GROUP BY 1
+"""
+
+DUPLICATE_ERROR_FILES_SQL = """
+SELECT min(file_path) AS first_path, count(*) AS file_count, list_sort(list(file_path)) AS paths
+FROM error_files
+WHERE suffix(file_path, '.json') AND length(content) > 0
+GROUP BY content HAVING count(*) >= 2
+"""

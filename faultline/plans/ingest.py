@@ -224,3 +224,34 @@ def staging_merge_by_file(spark: SparkSession, root: str, staging: str | None =
     return merge_by_file(spark, error_files(spark, root), staging, f"{base}/quarantine").select(
         "source_file", DEFAULT_ALIAS
     )
+
+
+# Reference SQL (DuckDB) over the lake tables registered as views by name.
+ERROR_FILE_MANIFEST_SQL = """
+SELECT file_path AS path, size_bytes, modified_at, row_number() OVER (ORDER BY file_path) AS ordinal
+FROM error_files WHERE suffix(file_path, '.json')
+"""
+
+INGEST_BATCH_PLAN_SQL = """
+SELECT batch_no, min(path) AS first_path, max(path) AS last_path, count(*) AS files, sum(size_bytes) AS bytes
+FROM (SELECT file_path AS path, size_bytes, (row_number() OVER (ORDER BY file_path) - 1) // 5000 AS batch_no
+      FROM error_files WHERE suffix(file_path, '.json'))
+GROUP BY batch_no
+"""
+
+ERROR_PENDING_FILES_SQL = """
+SELECT file_path, ordinal, size_bytes, modified_at FROM (
+    SELECT file_path, size_bytes, modified_at, row_number() OVER (ORDER BY file_path) AS ordinal
+    FROM error_files WHERE suffix(file_path, '.json'))
+WHERE file_path NOT IN (SELECT source_file FROM staged_errors WHERE source_file IS NOT NULL)
+"""
+
+ERROR_INGEST_PROGRESS_SQL = """
+WITH listed AS (SELECT file_path FROM error_files WHERE suffix(file_path, '.json')),
+staged AS (SELECT DISTINCT source_file FROM staged_errors)
+SELECT (SELECT count(*) FROM listed) AS listed_files,
+       (SELECT count(*) FROM listed WHERE file_path IN (SELECT source_file FROM staged)) AS staged_files,
+       (SELECT count(*) FROM listed WHERE file_path NOT IN (SELECT source_file FROM staged)) AS pending_files,
+       (SELECT count(*) FROM staged_errors) AS staged_rows,
+       (SELECT count(*) FROM staged WHERE source_file NOT IN (SELECT file_path FROM listed)) AS orphan_files
+"""

@@ -197,3 +197,16 @@ def storage_duplicate_objects(spark: SparkSession, root: str) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+# Reference SQL (DuckDB) over the lake tables registered as views by name.
+STORAGE_ZONE_STATS_SQL = """
+SELECT split_part(object_key, '/', 1) AS zone, count(*) AS objects, sum(size_bytes) AS total_bytes,
+       count(*) FILTER (WHERE size_bytes = 0) AS empty_objects, max(modified_at) AS latest_modified
+FROM storage_objects GROUP BY 1
+"""
+
+STORAGE_DUPLICATE_OBJECTS_SQL = """
+SELECT etag, count(*) AS copies, sum(size_bytes) AS total_bytes, list_sort(list(object_key)) AS keys
+FROM storage_objects WHERE size_bytes <> 0 GROUP BY etag HAVING count(*) >= 2
+"""
