@@ -35,6 +35,22 @@ REASON_NOT_OBJECT = "not_an_object"
 REASON_BAD_TIMESTAMP = "bad_timestamp"
 
 
+def spread(files: DataFrame, path: str = "file_path", per_core: int = 3) -> DataFrame:
+    """Give the parse enough tasks: hash-spread ``files`` when the scan has too few splits.
+
+    Parsing JSON is CPU-bound.  A lake of many files yields many splits and is
+    left alone (no shuffle); a compact table stored as one Parquet row group
+    would otherwise be parsed by a single task.  Hashing on the unique file
+    path is deterministic and cannot skew.
+    """
+    if files.isStreaming:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores * per_core, path)
+
+
 def json_files(files: DataFrame, path: str = "file_path") -> DataFrame:
     """Keep files whose name ends in ``.json`` (case-sensitive)."""
     return files.where(F.col(path).endswith(JSON_SUFFIX))
@@ -63,6 +79,7 @@ def parse_files(
     ``docs`` holds the file's documents in order: one for an object, the object
     elements of a top-level array, and an empty array otherwise.
     """
+    files = spread(files, path)
     text = F.col(content)
     head = J.first_char(text)
     staged = files.select(
@@ -92,9 +109,14 @@ def parse_files(
 
 def explode_documents(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: ``source_file``, ``doc_index`` (1-based) and ``doc``."""
-    return parsed.select(
-        F.col("file_path").alias("source_file"), *keep, F.posexplode("docs").alias("_pos", "doc")
-    ).select("source_file", *keep, (F.col("_pos") + 1).cast("int").alias("doc_index"), "doc")
+    # posexplode_outer plus a filter, not posexplode: for a plain generator the
+    # optimizer infers "size(docs) > 0" and pushes it below the generator, which
+    # would evaluate (parse) the docs expression a second time.
+    return (
+        parsed.select(F.col("file_path").alias("source_file"), *keep, F.posexplode_outer("docs").alias("_pos", "doc"))
+        .where(F.col("_pos").isNotNull())
+        .select("source_file", *keep, (F.col("_pos") + 1).cast("int").alias("doc_index"), "doc")
+    )
 
 
 def documents(
@@ -150,6 +172,7 @@ def document_texts(files: DataFrame, *, json_only: bool = True) -> DataFrame:
     """One row per document with its JSON text: ``source_file, doc_index, text``."""
     if json_only:
         files = json_files(files)
+    files = spread(files)
     text = F.col("content")
     head = J.first_char(text)
     arr = F.when(head == "[", F.from_json(_wrapped(text), "array<array<string>>"))
@@ -159,6 +182,8 @@ def document_texts(files: DataFrame, *, json_only: bool = True) -> DataFrame:
         .when(arr.isNotNull(), F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_single_json_value(e)))
         .otherwise(F.array().cast("array<string>"))
     )
-    return files.select(F.col("file_path").alias("source_file"), F.posexplode(texts).alias("_pos", "text")).select(
-        "source_file", (F.col("_pos") + 1).cast("int").alias("doc_index"), "text"
+    return (
+        files.select(F.col("file_path").alias("source_file"), F.posexplode_outer(texts).alias("_pos", "text"))
+        .where(F.col("_pos").isNotNull())
+        .select("source_file", (F.col("_pos") + 1).cast("int").alias("doc_index"), "text")
     )

@@ -1,0 +1,45 @@
+"""Projections, reshaping and sampling of error rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from faultline.sinks.tables import split_column
+
+
+def project_attribute(docs: DataFrame, path: str = "Request.IpAddress", alias: str = "RequestIpAddress") -> DataFrame:
+    """One dotted field of each document under ``alias``; an empty path keeps the whole document."""
+    if not path:
+        return docs
+    prefix = "doc." if "doc" in docs.columns else ""
+    return docs.select(F.col(prefix + path).alias(alias))
+
+
+def select_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Plain column selection; nested columns pass through unchanged."""
+    return df.select(*names)
+
+
+def explode_frames(docs: DataFrame, path: str = "doc.Error.StackTrace") -> DataFrame:
+    """One row per frame of the outer trace; documents with a null or empty trace give none."""
+    return docs.select("*", F.explode(path).alias("StackTrace"))
+
+
+def rebalance(df: DataFrame, n: int | None = None, *keys: str | Column) -> DataFrame:
+    """Repartition before a write: by ``keys`` when given, else round-robin into ``n``."""
+    if keys:
+        return df.repartition(n, *keys) if n else df.repartition(*keys)
+    return df.repartition(n) if n else df
+
+
+def random_split(df: DataFrame, n: int = 10, seed: int = 42, key: str | None = None) -> DataFrame:
+    """Adds ``split`` in ``0..n-1``: seeded random, or a hash of ``key`` for stable membership."""
+    if key is not None:
+        return df.withColumn("split", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(n)).cast("int"))
+    return df.withColumn("split", split_column(seed, n))
+
+
+def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """``n`` rows for a quick look; which rows is unspecified unless ``order_by`` is given."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -51,3 +51,42 @@ def land_raw_folder(spark: SparkSession, folder: str, dest: str, glob: str | Non
     """Land a folder of raw files into a compact table; returns the table."""
     land_files(read_raw_files(spark, folder, glob), dest)
     return spark.read.parquet(dest)
+
+
+def list_files(spark: SparkSession, folder: str, glob: str | None = "*.json", recursive: bool = True) -> DataFrame:
+    """Listing of the files under ``folder``: ``file_path, size_bytes, modified_at``.
+
+    Uses the ``binaryFile`` source without its ``content`` column, so no file
+    body is read.  Spark does not list zero-byte files or names starting with
+    ``_`` or ``.``.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    raw = reader.load(folder)
+    return raw.select(
+        F.regexp_replace(F.col("path"), r"^.*?" + _folder_marker(folder), "").alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
+def read_documents(spark: SparkSession, paths: str | list[str], schema=None) -> DataFrame:
+    """One row per pretty-printed JSON document file (``multiLine``), with ``source_file``.
+
+    With a declared ``schema`` no inference pass runs; a top-level array file
+    gives a row per element.  Prefer :func:`faultline.operators.documents.documents`
+    over raw file text when files may be malformed: it quarantines instead.
+    """
+    reader = spark.read.option("multiLine", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(paths).withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Single-line JSON records (one per line), schema declared or inferred."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
