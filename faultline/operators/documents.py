@@ -104,7 +104,12 @@ def parse_files(
         .when(arr.isNotNull(), F.transform(elements, lambda e: F.from_json(e, schema)))
         .otherwise(F.array().cast(ArrayType(schema)))
     )
-    return staged.select("file_path", *keep, kind.alias("kind"), docs.alias("docs"))
+    # The parse ends in a generator: predicates and projections on kind/docs
+    # stay above it instead of being substituted down into the parse, where
+    # they would repeat from_json for every reference.  The outer form avoids
+    # the optimizer's inferred size() filter, which would parse again too.
+    row = F.struct(F.col("file_path"), *[F.col(k) for k in keep], kind.alias("kind"), docs.alias("docs"))
+    return staged.select(F.inline_outer(F.array(row)))
 
 
 def explode_documents(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -5,8 +5,12 @@ task.  Instead the rows are range-partitioned on the sort key and sorted inside
 each partition; a row's position is then the number of rows in earlier ranges
 plus its place inside its own range.  The per-range counts form a frame with one
 row per partition, so broadcasting it is bounded by the partition count, not by
-the data.  Both uses of the ranged rows read the same shuffle (Spark reuses the
-exchange), so the partition ids agree.
+the data.
+
+The size branch is pruned to the key, so Spark plans its range shuffle apart
+from the row branch's.  Both give the same partitions: range bounds come from
+fixed-seed sampling of the same input, and an explicit partition count is never
+coalesced by adaptive execution.  Pass a narrow frame (paths, not file bodies).
 """
 
 from __future__ import annotations

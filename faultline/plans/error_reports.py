@@ -284,15 +284,16 @@ def approx_ip_counts(spark: SparkSession, root: str, share: float = 0.01) -> Dat
     """Request IPs holding at least ``share`` of all documents, with their counts.
 
     Counts come from a partially aggregated group-by, so they are exact (an
-    estimate with zero error); the threshold needs the total, a one-row frame.
+    estimate with zero error).  The total is summed from the same grouped
+    counts (null group included), so the documents are parsed once.
     """
-    ips = request_ips(spark, root)
-    total = ips.agg(F.count(F.lit(1)).alias("n"))
-    counts = ips.where(F.col("RequestIpAddress").isNotNull()).groupBy("RequestIpAddress").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    return counts.crossJoin(F.broadcast(total)).where(F.col("c") >= F.col("n") * share).select(
-        "RequestIpAddress", F.col("c").cast("double").alias("est_count")
+    counts = request_ips(spark, root).groupBy("RequestIpAddress").agg(F.count(F.lit(1)).alias("c"))
+    total = counts.agg(F.sum("c").alias("n"))
+    return (
+        counts.where(F.col("RequestIpAddress").isNotNull())
+        .crossJoin(F.broadcast(total))
+        .where(F.col("c") >= F.col("n") * share)
+        .select("RequestIpAddress", F.col("c").cast("double").alias("est_count"))
     )
 
 

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from faultline.operators import incidents as I
 from faultline.operators.documents import documents
 from faultline.schemas import ERROR_DOCUMENT, prune
+from faultline.session import cut_lineage
 from faultline.sources.tables import error_files
 
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
-    return I.all_accounts_daily(I.incident_fields(error_files(spark, root)))
+    """Incidents per account and day, materialised once: the series is read three times."""
+    return cut_lineage(I.all_accounts_daily(I.incident_fields(error_files(spark, root))))
 
 
 def _dense(daily: DataFrame, start: str = "first", end: str = "last") -> DataFrame:
