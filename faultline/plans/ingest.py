@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import manifest as M
+from faultline.operators.documents import json_files
 from faultline.operators.staging import (
     DEFAULT_ALIAS,
     DEFAULT_ATTRIBUTE,
@@ -35,6 +36,12 @@ def run_timestamp() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def path_bounds(manifest: DataFrame) -> tuple[str | None, str | None]:
+    """Smallest and greatest selected path: a range the file scan can skip by."""
+    row = manifest.agg(F.min("path"), F.max("path")).first()
+    return row[0], row[1]
+
+
 def ingest(
     files: DataFrame,
     manifest: DataFrame,
@@ -54,12 +61,23 @@ def ingest(
     their ``ordinal``/``batch_no``.  Documents are appended to ``staging`` (or
     replace it with ``replace=True``), unreadable files go to ``quarantine``
     with a reason.  Returns one report row per batch: files, rows, quarantined.
+
+    File bodies never cross a shuffle: files are parsed where they are read
+    (restricted to the manifest's path range, a predicate the scan can use),
+    and the narrow parse output is joined to the manifest by path.
     """
     staged_at = staged_at or run_timestamp()
-    chosen = manifest.select(F.col("path").alias("file_path"), "ordinal", "batch_no")
-    labelled = files.select("file_path", "content").join(chosen, "file_path")
+    # The chosen listing is narrow; materialising it once keeps its ordinals
+    # fixed for the bounds and the join, and cuts the lineage back to the listing.
+    chosen = cut_lineage(manifest.select(F.col("path").alias("file_path"), "ordinal", "batch_no"))
+    low, high = path_bounds(chosen.withColumnRenamed("file_path", "path"))
+    if low is None:
+        files = files.where(F.lit(False))
+    else:
+        files = files.where(F.col("file_path").between(low, high))
+    narrow = parse_for_staging(json_files(files).select("file_path", "content"), attribute)
     keep = ("ordinal", "batch_no")
-    parsed = persist_parsed(parse_for_staging(labelled, attribute, keep=keep))
+    parsed = persist_parsed(narrow.join(chosen, "file_path"))
     try:
         stamp = F.lit(staged_at).cast("timestamp")
         rows = staging_rows(parsed, attribute, alias, keep=keep).select(

@@ -29,16 +29,15 @@ def raw_file_landing(spark: SparkSession, root: str, dest: str | None = None) ->
 def route_documents(files: DataFrame, good: str, quarantine: str) -> None:
     """Write readable documents (typed) and quarantined files to separate outputs.
 
-    One parse feeds both outputs: the classified files are persisted between
-    the two writes.
+    Two independent passes instead of caching parsed documents between two
+    writes: the quarantine needs only a light parse (kind and OccurredOn), the
+    good output the full typed parse.
     """
-    classified = classify_files(files, prune(ERROR_DOCUMENT, TYPED_FIELDS)).persist()
-    try:
-        docs = explode_documents(classified.where(F.col("reason").isNull()))
-        replace_staged(typed_documents(docs), good)
-        replace_staged(classified.where(F.col("reason").isNotNull()).select("file_path", "reason"), quarantine)
-    finally:
-        classified.unpersist()
+    reasons = classify_files(files, prune(ERROR_DOCUMENT, ["OccurredOn"]))
+    replace_staged(reasons.where(F.col("reason").isNotNull()).select("file_path", "reason"), quarantine)
+    classified = classify_files(files, prune(ERROR_DOCUMENT, TYPED_FIELDS))
+    docs = explode_documents(classified.where(F.col("reason").isNull()))
+    replace_staged(typed_documents(docs), good)
 
 
 def error_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -38,3 +38,8 @@ def entity_index(spark: SparkSession, root: str) -> DataFrame:
 def entity_docs(spark: SparkSession, root: str) -> DataFrame:
     """Fetched entity documents: ``url, collection, fetched_at, http_status, body``."""
     return load_table(spark, root, ENTITY_DOCS)
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by name (``database.table``)."""
+    return spark.table(name)
