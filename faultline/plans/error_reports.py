@@ -149,16 +149,28 @@ def hourly_error_counts(spark: SparkSession, root: str) -> DataFrame:
 def stack_location_counts(spark: SparkSession, root: str) -> DataFrame:
     """Frames and distinct documents per code location of the outer stack traces.
 
-    Counted in two aggregation steps (per document, then per location) rather
-    than with a distinct aggregate, so each step combines partially map-side.
+    Each document's locations are de-duplicated inside the document (array
+    functions, no shuffle), carrying their frame count; one partially
+    aggregated shuffle per location then sums frames and counts documents.
     """
     docs = error_documents(spark, root, "Error.StackTrace")
-    frames = docs.select("source_file", "doc_index", F.explode("doc.Error.StackTrace").alias("f"))
-    location = [F.col("f.ClassName").alias("ClassName"), F.col("f.MethodName").alias("MethodName"), F.col("f.FileName").alias("FileName")]
-    per_doc = frames.groupBy("source_file", "doc_index", *location).agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("ClassName", "MethodName", "FileName").agg(
-        F.sum("n").alias("frames"), F.count(F.lit(1)).alias("documents")
+    locations = F.transform(
+        "doc.Error.StackTrace",
+        lambda f: F.struct(f["ClassName"].alias("ClassName"), f["MethodName"].alias("MethodName"), f["FileName"].alias("FileName")),
     )
+    per_doc = docs.select(locations.alias("locs")).select(
+        F.explode(
+            F.transform(
+                F.array_distinct("locs"),
+                lambda loc: F.struct(loc.alias("loc"), F.size(F.filter("locs", lambda x: x.eqNullSafe(loc))).alias("n")),
+            )
+        ).alias("e")
+    )
+    return per_doc.groupBy(
+        F.col("e.loc.ClassName").alias("ClassName"),
+        F.col("e.loc.MethodName").alias("MethodName"),
+        F.col("e.loc.FileName").alias("FileName"),
+    ).agg(F.sum("e.n").cast("long").alias("frames"), F.count(F.lit(1)).alias("documents"))
 
 
 def machine_error_counts(spark: SparkSession, root: str) -> DataFrame:
