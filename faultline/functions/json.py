@@ -28,8 +28,25 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"^\s*$")
 
 
+def ends_cleanly(text: Column) -> Column:
+    """No trailing text that starts with ``]`` after the value.
+
+    A bracket wrapper ``[text]`` is fooled by trailing text that starts with
+    ``]`` (it closes the wrapper early and the parser stops there); an object
+    wrapper ``{"v": text}`` is fooled only by trailing text starting with ``}``.
+    Requiring both rejects any trailing text.
+    """
+    return F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+
+
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one syntactically valid JSON value."""
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(in_array & ends_cleanly(text), F.lit(False))
+
+
+def is_clean_json_value(text: Column) -> Column:
+    """One valid JSON value, for text Spark itself wrote (no trailing text possible)."""
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
@@ -53,7 +70,7 @@ def content_kind(text: Column) -> Column:
 def object_elements(text: Column) -> Column:
     """Array of the object elements of a top-level JSON array, as JSON text, in order."""
     elements = F.from_json(text, "array<string>")
-    return F.filter(elements, lambda e: e.startswith("{") & is_single_json_value(e))
+    return F.filter(elements, lambda e: e.startswith("{") & is_clean_json_value(e))
 
 
 def text_map(json_text: Column) -> Column:
@@ -101,4 +118,4 @@ def parse_object(text: Column, schema) -> Column:
     and read as an array, which fails on anything but one complete value.
     """
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
-    return F.when(first_char(text) == "{", F.get(wrapped, 0))
+    return F.when((first_char(text) == "{") & ends_cleanly(text), F.get(wrapped, 0))

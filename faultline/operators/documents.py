@@ -89,8 +89,11 @@ def parse_files(
         F.when(head == "{", F.from_json(_wrapped(text), ArrayType(schema))).alias("_obj"),
         F.when(head == "[", F.from_json(_wrapped(text), "array<array<string>>")).alias("_arr"),
         F.when((head != "{") & (head != "[") & (head != ""), J.is_single_json_value(text)).alias("_scalar"),
+        F.when((head == "{") | (head == "["), J.ends_cleanly(text)).alias("_clean"),
     )
-    head, obj, arr = F.col("_head"), F.col("_obj"), F.col("_arr")
+    head, clean = F.col("_head"), F.col("_clean")
+    obj = F.when(clean, F.col("_obj"))
+    arr = F.when(clean, F.col("_arr"))
     kind = (
         F.when(head == "", F.lit(J.EMPTY))
         .when(head == "{", F.when(obj.isNull(), F.lit(J.MALFORMED)).otherwise(F.lit(J.OBJECT)))
@@ -98,7 +101,7 @@ def parse_files(
         .when(F.col("_scalar"), F.lit(J.SCALAR))
         .otherwise(F.lit(J.MALFORMED))
     )
-    elements = F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_single_json_value(e))
+    elements = F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_clean_json_value(e))
     docs = (
         F.when(obj.isNotNull(), obj)
         .when(arr.isNotNull(), F.transform(elements, lambda e: F.from_json(e, schema)))
@@ -184,7 +187,7 @@ def document_texts(files: DataFrame, *, json_only: bool = True) -> DataFrame:
     valid_object = (head == "{") & J.is_single_json_value(text)
     texts = (
         F.when(valid_object, F.array(text))
-        .when(arr.isNotNull(), F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_single_json_value(e)))
+        .when(arr.isNotNull() & J.ends_cleanly(text), F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_clean_json_value(e)))
         .otherwise(F.array().cast("array<string>"))
     )
     return (

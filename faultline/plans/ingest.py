@@ -53,6 +53,7 @@ def ingest(
     replace: bool = False,
     batches_per_commit: int | None = None,
     staged_at: dt.datetime | None = None,
+    report: str | None = None,
 ) -> DataFrame:
     """Stage the documents of the files listed in ``manifest``.
 
@@ -60,7 +61,8 @@ def ingest(
     :func:`faultline.operators.manifest.file_manifest`) chooses the files and
     their ``ordinal``/``batch_no``.  Documents are appended to ``staging`` (or
     replace it with ``replace=True``), unreadable files go to ``quarantine``
-    with a reason.  Returns one report row per batch: files, rows, quarantined.
+    with a reason.  Returns one report row per batch (files, rows,
+    quarantined), also appended to ``report`` when given.
 
     File bodies never cross a shuffle: files are parsed where they are read
     (restricted to the manifest's path range, a predicate the scan can use),
@@ -97,15 +99,17 @@ def ingest(
             else:
                 append_staged(part, staging)
         append_staged(bad, quarantine)
-        report = parsed.groupBy("batch_no").agg(
+        per_batch = parsed.groupBy("batch_no").agg(
             F.count(F.lit(1)).alias("files"),
             F.sum(F.size("docs")).cast("long").alias("rows"),
             F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
         )
-        report = cut_lineage(report)
+        per_batch = cut_lineage(per_batch.withColumn("staged_at", stamp))
     finally:
         parsed.unpersist()
-    return report
+    if report is not None:
+        append_staged(per_batch, report)
+    return per_batch
 
 
 def rows_of_run(spark: SparkSession, staging: str, staged_at: dt.datetime) -> DataFrame:
@@ -157,7 +161,15 @@ def error_batch_ingest(
     if max_batches is not None:
         manifest = manifest.where(F.col("batch_no") < max_batches)
     started = run_timestamp()
-    ingest(files, manifest, staging, f"{base}/quarantine", staged_at=started, batches_per_commit=batches_per_commit)
+    ingest(
+        files,
+        manifest,
+        staging,
+        f"{base}/quarantine",
+        staged_at=started,
+        batches_per_commit=batches_per_commit,
+        report=f"{base}/reports",
+    )
     return rows_of_run(spark, staging, started).select("source_file", DEFAULT_ALIAS, "batch_no")
 
 
@@ -173,7 +185,7 @@ def error_ingest_from_position(
     files = error_files(spark, root)
     manifest = M.from_position(M.file_manifest(files), start)
     started = run_timestamp()
-    ingest(files, manifest, staging, f"{base}/quarantine", staged_at=started)
+    ingest(files, manifest, staging, f"{base}/quarantine", staged_at=started, report=f"{base}/reports")
     return rows_of_run(spark, staging, started).select("source_file", "ordinal", DEFAULT_ALIAS)
 
 
