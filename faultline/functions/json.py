@@ -28,26 +28,21 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"^\s*$")
 
 
-def ends_cleanly(text: Column) -> Column:
-    """No trailing text that starts with ``]`` after the value.
-
-    A bracket wrapper ``[text]`` is fooled by trailing text that starts with
-    ``]`` (it closes the wrapper early and the parser stops there); an object
-    wrapper ``{"v": text}`` is fooled only by trailing text starting with ``}``.
-    Requiring both rejects any trailing text.
+def with_sentinel(text: Column, sentinel: str) -> Column:
+    """``[text,<sentinel>]``: the text as the first element of a two-element array.
+
+    Spark's parser stops after the first complete value, so ``[text]`` alone
+    accepts trailing text that starts with ``]`` (it closes the wrapper early).
+    With a sentinel after the text, a clean value always gives exactly two
+    elements; an early close loses the sentinel, other trailing text adds an
+    element or fails to parse.
     """
-    return F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.concat(F.lit("["), text, F.lit("," + sentinel + "]"))
 
 
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one syntactically valid JSON value."""
-    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(in_array & ends_cleanly(text), F.lit(False))
-
-
-def is_clean_json_value(text: Column) -> Column:
-    """One valid JSON value, for text Spark itself wrote (no trailing text possible)."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    return F.coalesce(F.json_array_length(with_sentinel(text, "0")) == 2, F.lit(False))
 
 
 def first_char(text: Column) -> Column:
@@ -70,7 +65,7 @@ def content_kind(text: Column) -> Column:
 def object_elements(text: Column) -> Column:
     """Array of the object elements of a top-level JSON array, as JSON text, in order."""
     elements = F.from_json(text, "array<string>")
-    return F.filter(elements, lambda e: e.startswith("{") & is_clean_json_value(e))
+    return F.filter(elements, lambda e: e.startswith("{") & is_single_json_value(e))
 
 
 def text_map(json_text: Column) -> Column:
@@ -114,8 +109,8 @@ def nested_text(json_text: Column) -> Column:
 def parse_object(text: Column, schema) -> Column:
     """``text`` parsed as ``schema`` when it is exactly one JSON object, else null.
 
-    Same single-pass check as for error files: the text is wrapped in brackets
-    and read as an array, which fails on anything but one complete value.
+    Same single-pass check as for error files: one tokenisation both validates
+    (two elements with the sentinel) and extracts the typed struct.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
-    return F.when((first_char(text) == "{") & ends_cleanly(text), F.get(wrapped, 0))
+    parsed = F.from_json(with_sentinel(text, "{}"), ArrayType(schema))
+    return F.when((first_char(text) == "{") & (F.size(parsed) == 2), F.get(parsed, 0))

@@ -11,10 +11,11 @@ Every file is classified exactly once:
 * ``array``          - a top-level array: one document per object element
 * ``scalar``         - a string, number or literal: no document
 
-Objects are parsed by wrapping the text in ``[...]`` and reading it as an array
-of the declared struct: Spark's parser then rejects anything that is not exactly
-one value, while type mismatches inside a document only null the offending field.
-So validation and extraction share a single tokenisation of each file.
+Objects are parsed as the first element of ``[text,{}]`` read as an array of
+the declared struct: a clean file gives exactly two elements, while truncation,
+trailing text or concatenated values give a parse failure or another count;
+type mismatches inside a document only null the offending field.  So
+validation and extraction share a single tokenisation of each file.
 """
 
 from __future__ import annotations
@@ -56,10 +57,6 @@ def json_files(files: DataFrame, path: str = "file_path") -> DataFrame:
     return files.where(F.col(path).endswith(JSON_SUFFIX))
 
 
-def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
-
-
 def _with_occurred_on(schema: StructType) -> StructType:
     if "OccurredOn" in schema.fieldNames():
         return schema
@@ -86,14 +83,13 @@ def parse_files(
         F.col(path).alias("file_path"),
         *keep,
         head.alias("_head"),
-        F.when(head == "{", F.from_json(_wrapped(text), ArrayType(schema))).alias("_obj"),
-        F.when(head == "[", F.from_json(_wrapped(text), "array<array<string>>")).alias("_arr"),
+        F.when(head == "{", F.from_json(J.with_sentinel(text, "{}"), ArrayType(schema))).alias("_obj"),
+        F.when(head == "[", F.from_json(J.with_sentinel(text, "[]"), "array<array<string>>")).alias("_arr"),
         F.when((head != "{") & (head != "[") & (head != ""), J.is_single_json_value(text)).alias("_scalar"),
-        F.when((head == "{") | (head == "["), J.ends_cleanly(text)).alias("_clean"),
     )
-    head, clean = F.col("_head"), F.col("_clean")
-    obj = F.when(clean, F.col("_obj"))
-    arr = F.when(clean, F.col("_arr"))
+    head = F.col("_head")
+    obj = F.when(F.size("_obj") == 2, F.col("_obj"))
+    arr = F.when(F.size("_arr") == 2, F.col("_arr"))
     kind = (
         F.when(head == "", F.lit(J.EMPTY))
         .when(head == "{", F.when(obj.isNull(), F.lit(J.MALFORMED)).otherwise(F.lit(J.OBJECT)))
@@ -101,9 +97,9 @@ def parse_files(
         .when(F.col("_scalar"), F.lit(J.SCALAR))
         .otherwise(F.lit(J.MALFORMED))
     )
-    elements = F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_clean_json_value(e))
+    elements = F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_single_json_value(e))
     docs = (
-        F.when(obj.isNotNull(), obj)
+        F.when(obj.isNotNull(), F.slice(obj, 1, 1))
         .when(arr.isNotNull(), F.transform(elements, lambda e: F.from_json(e, schema)))
         .otherwise(F.array().cast(ArrayType(schema)))
     )
@@ -183,11 +179,11 @@ def document_texts(files: DataFrame, *, json_only: bool = True) -> DataFrame:
     files = spread(files)
     text = F.col("content")
     head = J.first_char(text)
-    arr = F.when(head == "[", F.from_json(_wrapped(text), "array<array<string>>"))
+    arr = F.when(head == "[", F.from_json(J.with_sentinel(text, "[]"), "array<array<string>>"))
     valid_object = (head == "{") & J.is_single_json_value(text)
     texts = (
         F.when(valid_object, F.array(text))
-        .when(arr.isNotNull() & J.ends_cleanly(text), F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_clean_json_value(e)))
+        .when(F.size(arr) == 2, F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_single_json_value(e)))
         .otherwise(F.array().cast("array<string>"))
     )
     return (
