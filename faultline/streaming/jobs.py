@@ -130,8 +130,11 @@ def stream_hourly_counts(
 ) -> StreamingQuery:
     """Documents per UTC hour of occurrence, emitted once the watermark closes the hour.
 
-    Files whose occurrence time is more than ``watermark`` behind the latest
-    seen are dropped, as event-time streaming does.
+    The watermark trails the latest occurrence seen by ``watermark``.  An hour
+    is emitted (append mode) in the first batch after the watermark passes its
+    end; a file for an already emitted hour is dropped.  As in Spark's event
+    time handling, a file arriving in the very batch that closes its hour is
+    still counted.
     """
     schema = prune(ERROR_DOCUMENT, ["OccurredOn"])
     docs = explode_documents(classify_files(files, schema, check_timestamp=False))
