@@ -405,7 +405,7 @@ docs AS (
 )
 """
 
-# Valid ISO-8601 occurrence time ``o`` (used inside the reference SQL).
+# Valid ISO-8601 occurrence time ``o``, as a DuckDB condition for the SQL below.
 VALID_INSTANT_SQL = """(
     regexp_full_match(o, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})')
     AND try_strptime(substr(o, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
