@@ -78,3 +78,23 @@ def test_null_account_selects_documents_without_lac(spark, root):
 def test_daily_counts_sum_to_total(spark, root):
     total = accounts.account_total_incidents(spark, root).first()["total_errors"]
     assert total == sum(r["error_count"] for r in accounts.account_daily_counts(spark, root).collect())
+
+
+def test_daily_stats_equal_pandas_describe(spark, root):
+    import pandas as pd
+
+    counts = [r["error_count"] for r in accounts.account_daily_counts(spark, root).collect()]
+    row = accounts.account_daily_stats(spark, root).first()
+    if not counts:
+        assert row["count"] == 0
+        return
+    described = pd.Series(counts, dtype="float64").describe()
+    assert row["count"] == described["count"]
+    assert row["mean"] == pytest.approx(described["mean"])
+    assert row["min"] == described["min"] and row["max"] == described["max"]
+    for col, key in (("q25", "25%"), ("q50", "50%"), ("q75", "75%")):
+        assert row[col] == pytest.approx(described[key])
+    if len(counts) > 1:
+        assert row["std"] == pytest.approx(described["std"])
+    else:
+        assert row["std"] is None
