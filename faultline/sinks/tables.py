@@ -62,21 +62,25 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
-def create_table(df: DataFrame, name: str, path: str, history: str | None = None) -> int:
+def create_table(
+    df: DataFrame, name: str, path: str, history: str | None = None, format: str = "parquet"
+) -> int:
     """Register a new table at ``path``; fails, writing nothing, if ``name`` exists."""
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         raise TableExistsError(f"table {name} already exists")
-    df.write.mode("errorifexists").option("path", path).saveAsTable(name)
+    df.write.format(format).mode("errorifexists").option("path", path).saveAsTable(name)
     rows = _count(spark.table(name))
     record_write(spark, history, name, "CREATE", rows)
     return rows
 
 
-def replace_table(df: DataFrame, name: str, path: str | None = None, history: str | None = None) -> int:
+def replace_table(
+    df: DataFrame, name: str, path: str | None = None, history: str | None = None, format: str = "parquet"
+) -> int:
     """Replace a table's rows and schema (Spark's overwrite; no directory is deleted by hand)."""
     spark = df.sparkSession
-    writer = df.write.mode("overwrite")
+    writer = df.write.format(format).mode("overwrite")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
