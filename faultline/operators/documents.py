@@ -36,20 +36,28 @@ REASON_NOT_OBJECT = "not_an_object"
 REASON_BAD_TIMESTAMP = "bad_timestamp"
 
 
+# An input with fewer splits than this (or than the cores) is re-spread before parsing.
+FEW_SPLITS = 64
+# Upper bound on the partitions a spread creates.
+MAX_SPREAD = 256
+
+
 def spread(files: DataFrame, path: str = "file_path", per_core: int = 3) -> DataFrame:
-    """Give the parse enough tasks: hash-spread ``files`` when the scan has too few splits.
+    """Give the parse enough tasks: hash-spread ``files`` when the scan has very few splits.
 
     Parsing JSON is CPU-bound.  A lake of many files yields many splits and is
-    left alone (no shuffle); a compact table stored as one Parquet row group
-    would otherwise be parsed by a single task.  Hashing on the unique file
-    path is deterministic and cannot skew.
+    left alone (no shuffle); a compact table stored as a handful of Parquet row
+    groups would otherwise be parsed by a handful of tasks.  Only inputs with
+    fewer than ``min(cores, FEW_SPLITS)`` splits are spread, into at most
+    ``MAX_SPREAD`` partitions.  Hashing on the unique file path is
+    deterministic and cannot skew.
     """
     if files.isStreaming:
         return files
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
+    if files.rdd.getNumPartitions() >= min(cores, FEW_SPLITS):
         return files
-    return files.repartition(cores * per_core, path)
+    return files.repartition(min(cores * per_core, MAX_SPREAD), path)
 
 
 def json_files(files: DataFrame, path: str = "file_path") -> DataFrame:
