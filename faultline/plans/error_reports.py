@@ -253,18 +253,23 @@ def _root_cause(files: DataFrame, levels: int) -> DataFrame:
     )
 
 
-def root_cause_classes(spark: SparkSession, root: str, levels: int = 8) -> DataFrame:
-    """Documents, deepest chain and distinct outer classes per innermost-cause class.
+def root_causes(files: DataFrame, levels: int = 8) -> DataFrame:
+    """Per document: outer class, innermost-cause class and chain depth.
 
-    The chain is unrolled ``levels`` deep in a single parse; if any document goes
-    deeper, the job runs again with twice the depth, so the result is exact.
+    The chain is unrolled ``levels`` deep in a single parse; if any document
+    goes deeper, the parse runs again with twice the depth, so the result is
+    exact for chains of any length.
     """
-    files = error_files(spark, root)
     while True:
         causes = _root_cause(files, levels)
         if not causes.where("deeper").take(1):
-            break
+            return causes
         levels *= 2
+
+
+def root_cause_classes(spark: SparkSession, root: str, levels: int = 8) -> DataFrame:
+    """Documents, deepest chain and distinct outer classes per innermost-cause class."""
+    causes = root_causes(error_files(spark, root), levels)
     return causes.groupBy("root_class").agg(
         F.count(F.lit(1)).alias("documents"),
         F.max("depth").cast("int").alias("max_depth"),

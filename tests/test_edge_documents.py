@@ -131,3 +131,26 @@ def test_ordinals_are_gapless_with_many_ranges(spark):
 def test_instant_micros_matches_epoch(spark):
     df = spark.createDataFrame([("1970-01-01T00:00:01.5+00:00",)], "o string")
     assert df.select(instant_micros(F.col("o"))).first()[0] == 1_500_000
+
+
+def nested_error(depth: int, last_inner) -> dict:
+    err = {"ClassName": f"C{depth}", "InnerError": last_inner}
+    for level in range(depth - 1, -1, -1):
+        err = {"ClassName": f"C{level}", "InnerError": err}
+    return err
+
+
+def test_root_cause_chains_deeper_than_the_first_unroll(spark):
+    import json
+
+    from faultline.plans.error_reports import root_causes
+
+    rows = [
+        ("deep.json", json.dumps({"Error": nested_error(10, None)})),
+        ("text.json", json.dumps({"Error": nested_error(1, "not an object")})),
+        ("flat.json", json.dumps({"Error": {"ClassName": "Solo"}})),
+        ("none.json", json.dumps({"Error": None})),
+    ]
+    files = spark.createDataFrame(rows, "file_path string, content string")
+    got = {(r["outer_class"], r["root_class"], r["depth"]) for r in root_causes(files, levels=2).collect()}
+    assert got == {("C0", "C10", 10), ("C0", "C1", 1), ("Solo", "Solo", 0)}
