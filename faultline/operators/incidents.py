@@ -117,3 +117,12 @@ def all_accounts_daily(fields: DataFrame) -> DataFrame:
         .groupBy(F.col("lac").alias("account_code"), "date")
         .agg(F.count(F.lit(1)).alias("error_count"))
     )
+
+
+def all_accounts_table_daily(fields: DataFrame) -> DataFrame:
+    """Incidents per (account code, table name, date); unnamed tables are left out."""
+    return (
+        fields.where(F.col("lac").isNotNull() & F.col("date").isNotNull() & F.col("table_name").isNotNull())
+        .groupBy(F.col("lac").alias("account_code"), "table_name", "date")
+        .agg(F.count(F.lit(1)).alias("error_count"))
+    )

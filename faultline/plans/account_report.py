@@ -76,6 +76,11 @@ def all_accounts_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return I.all_accounts_daily(_fields(spark, root))
 
 
+def account_table_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents per account code, table name and day, for every account at once."""
+    return I.all_accounts_table_daily(_fields(spark, root))
+
+
 def account_report(
     spark: SparkSession,
     root: str,
@@ -178,3 +183,8 @@ FROM daily
 ALL_ACCOUNTS_DAILY_COUNTS_SQL = _INCIDENTS_SQL + """
 SELECT lac AS account_code, date, count(*) AS error_count FROM incidents WHERE lac IS NOT NULL GROUP BY 1, 2
 """
+
+ACCOUNT_TABLE_DAILY_COUNTS_SQL = _INCIDENTS_SQL + """
+SELECT lac AS account_code, table_name, date, count(*) AS error_count FROM incidents
+WHERE lac IS NOT NULL AND table_name IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -98,3 +98,19 @@ def test_daily_stats_equal_pandas_describe(spark, root):
         assert row["std"] == pytest.approx(described["std"])
     else:
         assert row["std"] is None
+
+
+def test_table_daily_counts_match_the_model(spark, root):
+    from collections import Counter
+
+    expected = Counter()
+    for f in M.json_files(root):
+        kind, docs = M.classify(f["content"])
+        if kind != "object":
+            continue
+        d = docs[0]
+        lac, table, o = M.as_text(M.get(d, "Request.QueryString.lac")), M.as_text(M.get(d, "UserCustomData.tableName")), d.get("OccurredOn")
+        if lac is not None and table is not None and M.valid_instant(o):
+            expected[(lac, table, o[:10])] += 1
+    got = {(r["account_code"], r["table_name"], str(r["date"])): r["error_count"] for r in accounts.account_table_daily_counts(spark, root).collect()}
+    assert got == dict(expected)
