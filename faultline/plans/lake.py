@@ -10,10 +10,11 @@ from faultline.operators.documents import classify_files, document_texts, explod
 from faultline.operators.manifest import file_manifest
 from faultline.operators.schema_discovery import discover_schema
 from faultline.plans.curated import TYPED_FIELDS, typed_documents
+from faultline.plans.error_reports import request_ips
 from faultline.plans.ingest import ingest
 from faultline.schemas import ERROR_DOCUMENT, prune
 from faultline.session import scratch_path, table_path
-from faultline.sinks.files import export_csv, read_csv_report, replace_staged
+from faultline.sinks.files import export_csv, nested_as_json, read_csv_report, replace_staged
 from faultline.sinks.tables import ensure_database, quote_name, replace_table
 from faultline.sources.files import land_files
 from faultline.sources.tables import LAKE_TABLES, error_files, storage_objects
@@ -151,8 +152,6 @@ DEFAULT_SQL = (
 
 def register_views(spark: SparkSession, root: str) -> None:
     """Temp views of the lake tables plus ``error_traces`` (the narrow table) for ad-hoc SQL."""
-    from faultline.plans.error_reports import request_ips
-
     for name in LAKE_TABLES:
         spark.read.parquet(table_path(root, name)).createOrReplaceTempView(name)
     request_ips(spark, root).select("source_file", "RequestIpAddress").createOrReplaceTempView("error_traces")
@@ -162,8 +161,6 @@ def run_sql(spark: SparkSession, sql: str, output: str) -> DataFrame:
     """Run ``sql`` and export the result as one CSV file (nested columns as JSON text)."""
     result = spark.sql(sql)
     export_csv(result, output)
-    from faultline.sinks.files import nested_as_json
-
     return read_csv_report(spark, output, nested_as_json(result).schema)
 
 
