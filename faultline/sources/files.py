@@ -9,6 +9,8 @@ large files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,6 @@ def read_raw_files(spark: SparkSession, folder: str, glob: str | None = None, re
 
 
 def _folder_marker(folder: str) -> str:
-    import re
-
     return re.escape(folder.rstrip("/").split("://")[-1]) + "/"
 
 
