@@ -35,3 +35,25 @@ def map_columns(
                 )
 
     return frame.mapInArrow(run, kind)
+
+
+def map_texts(
+    frame: DataFrame, column: str, start: Callable[[], Callable[[list], tuple[list, list | None]]]
+) -> DataFrame:
+    """Rewrite one text column and drop rows, leaving all other columns as they are.
+
+    ``start`` runs once per task and returns a function from a list of texts to the new
+    texts and, or None for all, which rows to keep.
+    """
+    place = frame.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        handle = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(at, BATCH_ROWS)
+                texts, keep = handle(part.column(place).to_pylist())
+                part = part.set_column(place, column, pa.array(texts, part.column(place).type))
+                yield part if keep is None else part.filter(pa.array(keep, pa.bool_()))
+
+    return frame.mapInArrow(run, frame.schema)
