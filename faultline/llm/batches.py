@@ -31,7 +31,7 @@ def map_columns(
                 part = batch.slice(at, BATCH_ROWS)
                 out = handle(*(column.to_pylist() for column in part.columns))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(out[f.name], f.type) for f in arrow], schema=arrow
+                    [pa.array(list(out[f.name]), f.type) for f in arrow], schema=arrow
                 )
 
     return frame.mapInArrow(run, kind)

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Callable, Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm.batches import map_columns, map_texts
@@ -32,9 +32,11 @@ THRESHOLD = 0.7
 #: Labelled documents used for learning, at most; a fixed pseudo-random choice of ids.
 SAMPLE_ROWS = 30_000
 #: A learned word or stem occurs in this many toxic documents, and in few others.
-LEAST_TOXIC, LEAST_SHARE = 8, 0.9
-#: Learned words and stems, at most: those found in the most toxic documents.
-MOST_TERMS = 2_000
+LEAST_TOXIC, LEAST_SHARE = 8, 0.95
+#: Different words that must share a stem.
+LEAST_WORDS = 3
+#: Terms held against the clean documents, at most.
+MOST_CANDIDATES = 20_000
 STEM_LENGTHS = range(2, 9)
 
 LEXICON = {
@@ -138,20 +140,62 @@ class Model:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, total))))
 
 
-def _frequent_terms(sample: DataFrame, model: Model, stems: bool) -> frozenset[str]:
-    """Words, or stems of words, that mark toxic documents the model does not yet match."""
+def _terms(text: str) -> Iterator[tuple[str, str, str]]:
+    """``term, word, word before`` for each word and each of its stems, written ``stem-``."""
+    before = ""
+    for word in _TOKEN.findall(text.lower()):
+        if word not in ".!?;\n":
+            yield word, word, before
+            for n in STEM_LENGTHS:
+                if n < len(word):
+                    yield word[:n] + "-", word, before
+        before = word
 
-    def start() -> Callable[[list, list], dict]:
-        match = model.matcher()
 
+def _candidates(toxic: DataFrame) -> frozenset[str]:
+    """Terms found in many toxic texts and after many different words.
+
+    Copies of one text repeat its contexts, so they give its words no weight.  A stem also
+    needs several words that begin with it.
+    """
+
+    def start() -> Callable[[list], dict]:
+        def handle(texts: list) -> dict:
+            words, contexts = defaultdict(set), defaultdict(set)
+            for text in texts:
+                for term, word, before in _terms(text or ""):
+                    if len(words[term]) < LEAST_WORDS:
+                        words[term].add(word)
+                    if len(contexts[term]) < LEAST_TOXIC:
+                        contexts[term].add(before)
+            return {"term": list(words), "words": map(list, words.values()), "contexts": map(list, contexts.values())}
+
+        return handle
+
+    def kinds(column: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(column))))
+
+    found = map_columns(toxic.select("text"), "term string, words array<string>, contexts array<string>", start)
+    chosen = (
+        found.groupBy("term")
+        .agg(kinds("words").alias("words"), kinds("contexts").alias("contexts"))
+        .where(F.col("contexts") >= LEAST_TOXIC)
+        .where(~F.col("term").endswith("-") | (F.col("words") >= LEAST_WORDS))
+        .orderBy(F.desc("contexts"), "term")
+        .limit(MOST_CANDIDATES)
+    )
+    return frozenset(row["term"] for row in chosen.collect())
+
+
+def _learned_terms(sample: DataFrame) -> frozenset[str]:
+    """Candidates that occur in toxic documents almost only."""
+    candidates = _candidates(sample.where("toxic = 1"))
+
+    def start() -> Callable[[list, list], dict]:
         def handle(texts: list, labels: list) -> dict:
             found = {0: Counter(), 1: Counter()}
             for text, label in zip(texts, labels, strict=True):
-                if text and (not stems or not any(match(text))):
-                    terms = set(_TOKEN.findall(text.lower()))
-                    if stems:
-                        terms = {w[:n] for w in terms for n in STEM_LENGTHS if n < len(w)}
-                    found[label].update(terms)
+                found[label].update(candidates.intersection(t for t, *_ in _terms(text or "")))
             terms = list(found[0] | found[1])
             return {"term": terms, "toxic": [found[1][t] for t in terms], "clean": [found[0][t] for t in terms]}
 
@@ -159,12 +203,8 @@ def _frequent_terms(sample: DataFrame, model: Model, stems: bool) -> frozenset[s
 
     counts = map_columns(sample.select("text", "toxic"), "term string, toxic bigint, clean bigint", start)
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    chosen = (
-        totals.where((F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(MOST_TERMS)
-    )
-    return frozenset(row["term"] for row in chosen.collect())
+    pure = F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))
+    return frozenset(row["term"] for row in totals.where(pure & (F.col("toxic") >= LEAST_TOXIC)).collect())
 
 
 def _fit(model: Model, sample: DataFrame) -> Model:
@@ -204,12 +244,12 @@ def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> M
     chosen = known.select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
     sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(64))
-    model = Model(words=_frequent_terms(sample, Model(), stems=False))
-    model = Model(model.words, _frequent_terms(sample, model, stems=True))
-    return _fit(model, sample)
+    terms = _learned_terms(sample)
+    stems = frozenset(t[:-1] for t in terms if t.endswith("-"))
+    return _fit(Model(frozenset(t for t in terms if not t.endswith("-")), stems), sample)
 
 
-def held_out():
+def held_out() -> Column:
     """Whether a document is kept from learning."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
