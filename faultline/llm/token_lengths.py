@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.batches import map_columns
-from faultline.session import load_table
+from faultline.session import cut_lineage, load_table
 
 #: Split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -152,4 +152,4 @@ def document_context_limits(
     50k byte-level vocabulary in the folder ``TOKENIZER_DIR`` names."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     lengths = encoded_lengths(load_table(spark, root, "documents"), rank_file)
-    return context_limits(length_histogram(lengths))
+    return context_limits(cut_lineage(length_histogram(lengths)))
