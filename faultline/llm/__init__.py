@@ -1 +1,8 @@
 """Operators that prepare text corpora for language-model training."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel inside the tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
