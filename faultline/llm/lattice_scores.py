@@ -26,8 +26,9 @@ from pyspark.sql.types import _parse_datatype_string
 from faultline.llm.batches import BATCH_ROWS, map_columns
 from faultline.session import cut_lineage, load_table
 
-#: Words held in every task; a word beyond them is looked up by a join.
-FREQUENT_WORDS = 100_000
+#: A word with more than one in so many of all tokens is held in every task, so this is also
+#: the most that there can be; any other word is looked up by a join.
+FREQUENT_SHARE = 1_000_000
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_WORDS = 300_000
 #: Added to the count of each word in the plain model, and of each piece in the lattice.
@@ -164,7 +165,7 @@ def likelihoods(documents: DataFrame, model_file: str) -> DataFrame:
         return lambda found, numbers: {"word": found, "count": numbers, "lattice": list(map(lattice.log10, found, numbers))}
 
     scored = cut_lineage(map_columns(counts, "word string, count bigint, lattice double", start))
-    frequent = scored.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    frequent = scored.where(F.col("count") > n / FREQUENT_SHARE).collect()
     shared = documents.sparkSession.sparkContext.broadcast(
         {r["word"].encode(): (r["count"] > 0, math.log10(r["count"] + ADDED), r["lattice"]) for r in frequent}
     )
