@@ -29,7 +29,7 @@ from faultline.session import cut_lineage, load_table
 
 #: Documents with at least this score are called toxic.
 THRESHOLD = 0.7
-#: Labelled documents used for learning, at most; a fixed pseudo-random choice of ids.
+#: Labelled documents used for learning, about; more are thinned out by a hash of the id.
 SAMPLE_ROWS = 30_000
 #: A learned word or stem occurs in this many toxic documents, and in few others.
 LEAST_TOXIC, LEAST_SHARE = 8, 0.95
@@ -237,12 +237,13 @@ def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> M
     """Learn from labelled documents, leaving out the held-out third.
 
     Ids whose CRC-32 (of the number as text) leaves remainder 1 modulo 3 are never used.
-    Of the others at most ``rows`` are, chosen by a hash of the id.  Without usable labels
+    Of the others about ``rows`` are, chosen by a hash of the id.  Without usable labels
     the built-in word lists and weights apply.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out())
+    share = min(1.0, rows / max(1, known.count()))
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     chosen = known.select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
     sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(64))
     terms = _learned_terms(sample)
     stems = frozenset(t[:-1] for t in terms if t.endswith("-"))
