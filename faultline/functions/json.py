@@ -17,12 +17,15 @@ from faultline.schemas import TEXT_MAP
 # Kinds of file content, in the order they are checked.
 EMPTY = "empty"
 MALFORMED = "malformed_json"
-NOT_AN_OBJECT = "not_an_object"
 OBJECT = "object"
 ARRAY = "array"
 SCALAR = "scalar"
 
 
+#: Only text that is JSON by its standard is read as such.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_blank(text: Column) -> Column:
     """Empty or only white space."""
     return text.rlike(r"^\s*$")
@@ -42,7 +45,7 @@ def with_sentinel(text: Column, sentinel: str) -> Column:
 
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one syntactically valid JSON value."""
-    return F.coalesce(F.json_array_length(with_sentinel(text, "0")) == 2, F.lit(False))
+    return F.coalesce(F.size(F.from_json(with_sentinel(text, "0"), "array<string>", STRICT)) == 2, F.lit(False))
 
 
 def first_char(text: Column) -> Column:
@@ -50,22 +53,26 @@ def first_char(text: Column) -> Column:
     return F.regexp_extract(text, r"^\s*(\S)", 1)
 
 
-def content_kind(text: Column) -> Column:
-    """One of empty / malformed_json / object / array / scalar for a file's text."""
-    head = first_char(text)
-    return (
-        F.when(is_blank(text), F.lit(EMPTY))
-        .when(~is_single_json_value(text), F.lit(MALFORMED))
-        .when(head == "{", F.lit(OBJECT))
-        .when(head == "[", F.lit(ARRAY))
-        .otherwise(F.lit(SCALAR))
-    )
+def object_elements(text: Column) -> Column:
+    """JSON texts of the object elements of a top-level array, in order; null if it is malformed.
 
+    A text element may itself look like an object, so the elements' types decide.  Objects
+    with a repeated key have no type here and are known by their first character.
+    """
+    wrapped = with_sentinel(text, "[]")
+    typed = F.from_json(wrapped, "array<array<variant>>", STRICT)
 
-def object_elements(text: Column) -> Column:
-    """Array of the object elements of a top-level JSON array, as JSON text, in order."""
-    elements = F.from_json(text, "array<string>")
-    return F.filter(elements, lambda e: e.startswith("{") & is_single_json_value(e))
+    def objects(texts: Column) -> Column:
+        pairs = F.arrays_zip(F.get(texts, 0).alias("text"), F.get(typed, 0).alias("value"))
+        found = F.filter(
+            pairs,
+            lambda e: e["text"].startswith("{")
+            & F.coalesce(F.schema_of_variant(e["value"]).startswith("OBJECT"), F.lit(True)),
+        )
+        return F.when(F.size(texts) == 2, F.transform(found, lambda e: e["text"]))
+
+    # Bound to a variable, the parse is written once and runs once.
+    return F.get(F.transform(F.array(F.from_json(wrapped, "array<array<string>>", STRICT)), objects), 0)
 
 
 def text_map(json_text: Column) -> Column:
@@ -112,5 +119,5 @@ def parse_object(text: Column, schema) -> Column:
     Same single-pass check as for error files: one tokenisation both validates
     (two elements with the sentinel) and extracts the typed struct.
     """
-    parsed = F.from_json(with_sentinel(text, "{}"), ArrayType(schema))
+    parsed = F.from_json(with_sentinel(text, "{}"), ArrayType(schema), STRICT)
     return F.when((first_char(text) == "{") & (F.size(parsed) == 2), F.get(parsed, 0))

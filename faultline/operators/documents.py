@@ -36,30 +36,6 @@ REASON_NOT_OBJECT = "not_an_object"
 REASON_BAD_TIMESTAMP = "bad_timestamp"
 
 
-# An input with fewer splits than this (or than the cores) is re-spread before parsing.
-FEW_SPLITS = 64
-# Upper bound on the partitions a spread creates.
-MAX_SPREAD = 256
-
-
-def spread(files: DataFrame, path: str = "file_path", per_core: int = 3) -> DataFrame:
-    """Give the parse enough tasks: hash-spread ``files`` when the scan has very few splits.
-
-    Parsing JSON is CPU-bound.  A lake of many files yields many splits and is
-    left alone (no shuffle); a compact table stored as a handful of Parquet row
-    groups would otherwise be parsed by a handful of tasks.  Only inputs with
-    fewer than ``min(cores, FEW_SPLITS)`` splits are spread, into at most
-    ``MAX_SPREAD`` partitions.  Hashing on the unique file path is
-    deterministic and cannot skew.
-    """
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= min(cores, FEW_SPLITS):
-        return files
-    return files.repartition(min(cores * per_core, MAX_SPREAD), path)
-
-
 def json_files(files: DataFrame, path: str = "file_path") -> DataFrame:
     """Keep files whose name ends in ``.json`` (case-sensitive)."""
     return files.where(F.col(path).endswith(JSON_SUFFIX))
@@ -73,31 +49,45 @@ def _with_occurred_on(schema: StructType) -> StructType:
 
 def parse_files(
     files: DataFrame,
-    schema: StructType,
+    schema: StructType | None,
     *,
     path: str = "file_path",
     content: str = "content",
     keep: tuple[str, ...] = (),
+    parse_partitions: int | None = None,
 ) -> DataFrame:
     """One row per file: ``file_path``, ``kind`` and ``docs`` (array of ``schema`` structs).
 
     ``docs`` holds the file's documents in order: one for an object, the object
     elements of a top-level array, and an empty array otherwise.
+
+    Without a schema ``docs`` holds each document's JSON text; a file's single object keeps its
+    text exactly.
+
+    Files are parsed where they are read; ``parse_partitions`` spreads them over so many
+    partitions first, which helps when a large table is stored in a few row groups.
     """
-    files = spread(files, path)
+    if parse_partitions:
+        files = files.repartition(parse_partitions, path)
     text = F.col(content)
     head = J.first_char(text)
+    if schema is None:
+        whole = F.when(J.is_single_json_value(text), F.array(text, F.lit("{}")))
+        kind_of_docs = ArrayType(StringType())
+    else:
+        kind_of_docs = ArrayType(schema)
+        whole = F.from_json(J.with_sentinel(text, "{}"), kind_of_docs, J.STRICT)
     staged = files.select(
         F.col(path).alias("file_path"),
         *keep,
         head.alias("_head"),
-        F.when(head == "{", F.from_json(J.with_sentinel(text, "{}"), ArrayType(schema))).alias("_obj"),
-        F.when(head == "[", F.from_json(J.with_sentinel(text, "[]"), "array<array<string>>")).alias("_arr"),
+        F.when(head == "{", whole).alias("_obj"),
+        F.when(head == "[", J.object_elements(text)).alias("_arr"),
         F.when((head != "{") & (head != "[") & (head != ""), J.is_single_json_value(text)).alias("_scalar"),
     )
     head = F.col("_head")
     obj = F.when(F.size("_obj") == 2, F.col("_obj"))
-    arr = F.when(F.size("_arr") == 2, F.col("_arr"))
+    arr = F.col("_arr")
     kind = (
         F.when(head == "", F.lit(J.EMPTY))
         .when(head == "{", F.when(obj.isNull(), F.lit(J.MALFORMED)).otherwise(F.lit(J.OBJECT)))
@@ -105,11 +95,10 @@ def parse_files(
         .when(F.col("_scalar"), F.lit(J.SCALAR))
         .otherwise(F.lit(J.MALFORMED))
     )
-    elements = F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_single_json_value(e))
     docs = (
         F.when(obj.isNotNull(), F.slice(obj, 1, 1))
-        .when(arr.isNotNull(), F.transform(elements, lambda e: F.from_json(e, schema)))
-        .otherwise(F.array().cast(ArrayType(schema)))
+        .when(arr.isNotNull(), arr if schema is None else F.transform(arr, lambda e: F.from_json(e, schema, J.STRICT)))
+        .otherwise(F.array().cast(kind_of_docs))
     )
     # The parse ends in a generator: predicates and projections on kind/docs
     # stay above it instead of being substituted down into the parse, where
@@ -133,7 +122,7 @@ def explode_documents(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 def documents(
     files: DataFrame,
-    schema: StructType,
+    schema: StructType | None,
     *,
     json_only: bool = True,
     keep: tuple[str, ...] = (),
@@ -182,20 +171,4 @@ def quarantined(classified: DataFrame) -> DataFrame:
 
 def document_texts(files: DataFrame, *, json_only: bool = True) -> DataFrame:
     """One row per document with its JSON text: ``source_file, doc_index, text``."""
-    if json_only:
-        files = json_files(files)
-    files = spread(files)
-    text = F.col("content")
-    head = J.first_char(text)
-    arr = F.when(head == "[", F.from_json(J.with_sentinel(text, "[]"), "array<array<string>>"))
-    valid_object = (head == "{") & J.is_single_json_value(text)
-    texts = (
-        F.when(valid_object, F.array(text))
-        .when(F.size(arr) == 2, F.filter(arr.getItem(0), lambda e: e.startswith("{") & J.is_single_json_value(e)))
-        .otherwise(F.array().cast("array<string>"))
-    )
-    return (
-        files.select(F.col("file_path").alias("source_file"), F.posexplode_outer(texts).alias("_pos", "text"))
-        .where(F.col("_pos").isNotNull())
-        .select("source_file", (F.col("_pos") + 1).cast("int").alias("doc_index"), "text")
-    )
+    return documents(files, None, json_only=json_only).withColumnRenamed("doc", "text")

@@ -93,7 +93,9 @@ def expand_collection(index: DataFrame, docs: DataFrame) -> DataFrame:
 def creatures(docs: DataFrame, latest: bool = True) -> DataFrame:
     """Creature documents parsed with :data:`CREATURE`: ``url, fetched_at, doc``."""
     rows = latest_good(docs, "creature") if latest else good_fetches(docs).where(F.col("collection") == "creature")
-    return rows.select("url", "fetched_at", parse_object(F.col("body"), CREATURE).alias("doc"))
+    # The parse ends in a generator, so fields read later do not repeat it.
+    parsed = F.struct("url", "fetched_at", parse_object(F.col("body"), CREATURE).alias("doc"))
+    return rows.select(F.inline_outer(F.array(parsed)))
 
 
 def fetch_coverage(index: DataFrame, docs: DataFrame) -> DataFrame:
@@ -117,7 +119,8 @@ def fetch_coverage(index: DataFrame, docs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("unlisted"))
     )
     zero = F.lit(0).cast("long")
-    return per_listed.join(unlisted, "collection", "full_outer").select(
+    every = index.select("collection").unionByName(docs.select("collection")).distinct()
+    return every.join(per_listed, "collection", "left").join(unlisted, "collection", "left").select(
         "collection",
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("listed", "fetched_ok", "failed_only", "never_fetched", "unlisted")],
     )
@@ -127,21 +130,22 @@ def merge_latest(target: DataFrame | None, fetches: DataFrame) -> DataFrame:
     """Upsert fetches into a url-keyed table of latest good documents.
 
     A good fetch replaces the stored row only when it is later; failed fetches
-    change nothing but the fetch count.  Merging the same fetches again, in any
-    order or batches, gives the same table.  Columns: ``url, collection,
-    fetched_at, body, fetch_count``.
+    change nothing but the fetch count.  A url without a good fetch so far is stored
+    with a null body, so that its fetches are counted whenever a good one comes;
+    :func:`with_document` leaves such rows out.  Merging in any order or batches gives
+    the same table.  Columns: ``url, collection, fetched_at, body, fetch_count``.
     """
     counts = fetches.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
     best = latest_good(fetches)
     update = counts.join(best, "url", "left")
     if target is None:
-        return update.where(F.col("body").isNotNull()).select(
+        return update.select(
             "url", "collection", "fetched_at", "body", F.col("fetches").alias("fetch_count")
         )
     t = target.alias("t")
     u = update.alias("u")
     joined = t.join(u, F.col("t.url") == F.col("u.url"), "full_outer")
-    newer = F.col("u.body").isNotNull() & (F.col("t.url").isNull() | (F.col("u.fetched_at") > F.col("t.fetched_at")))
+    newer = F.col("u.body").isNotNull() & (F.col("t.body").isNull() | (F.col("u.fetched_at") > F.col("t.fetched_at")))
 
     def pick(c: str) -> Column:
         return F.when(newer, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}"))
@@ -153,4 +157,9 @@ def merge_latest(target: DataFrame | None, fetches: DataFrame) -> DataFrame:
         pick("body").alias("body"),
         (F.coalesce(F.col("t.fetch_count"), F.lit(0)) + F.coalesce(F.col("u.fetches"), F.lit(0))).alias("fetch_count"),
     )
-    return merged.where(F.col("body").isNotNull())
+    return merged
+
+
+def with_document(entities: DataFrame) -> DataFrame:
+    """The rows of a merged table that have had a good fetch."""
+    return entities.where(F.col("body").isNotNull())

@@ -7,10 +7,10 @@ plus its place inside its own range.  The per-range counts form a frame with one
 row per partition, so broadcasting it is bounded by the partition count, not by
 the data.
 
-The size branch is pruned to the key, so Spark plans its range shuffle apart
-from the row branch's.  Both give the same partitions: range bounds come from
-fixed-seed sampling of the same input, and an explicit partition count is never
-coalesced by adaptive execution.  Pass a narrow frame (paths, not file bodies).
+Range bounds come from a sample, so two runs of the same range shuffle may cut the rows
+differently.  The ranged rows are therefore written once, with their range and place, and
+both the sizes and the positions are taken from that copy.  Pass a narrow frame (paths, not
+file bodies).
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.session import cut_lineage
+
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
 
@@ -40,6 +42,7 @@ def with_ordinal(
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_place", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), _PARTITION_SHIFT))
     )
+    ranged = cut_lineage(ranged)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

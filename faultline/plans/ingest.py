@@ -1,10 +1,9 @@
 """Batched, resumable ingestion of raw error files into a Parquet staging dataset.
 
-Batches of ``batch_size`` files in path order are the unit of bookkeeping
-(``batch_no`` on every staged row) - not the unit of execution: one Spark job
-parses all selected files in parallel, and ``batches_per_commit`` optionally
-splits the append into several commits.  Staged rows carry ``staged_at``, the
-run's start time, which identifies the rows a run appended.
+Files are read in batches of ``batch_size`` in path order; every staged row carries its
+``batch_no``.  A commit takes one batch or more, so an interrupted run keeps its finished
+batches and the next one stages the rest.  Staged rows carry ``staged_at``, the run's start
+time, which identifies the rows a run appended.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from faultline.operators.staging import (
     staging_rows,
 )
 from faultline.session import cut_lineage, scratch_path
-from faultline.sinks.files import append_staged, read_staged, replace_staged
+from faultline.sinks.files import append_staged, read_staged, read_written, replace_staged
 from faultline.sources.tables import error_files, staged_errors
 
 STAGING_COLUMNS = ("source_file", DEFAULT_ALIAS, "batch_no", "staged_at")
@@ -36,10 +35,27 @@ def run_timestamp() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def path_bounds(manifest: DataFrame) -> tuple[str | None, str | None]:
-    """Smallest and greatest selected path: a range the file scan can skip by."""
-    row = manifest.agg(F.min("path"), F.max("path")).first()
-    return row[0], row[1]
+#: Listings of up to this many files are sent to every task, so that other files are dropped
+#: before they are parsed; longer ones are joined after the parse.
+BROADCAST_FILES = 500_000
+QUARANTINE = "file_path string, reason string, batch_no long, staged_at timestamp"
+
+
+def quarantine_of(staging: str) -> str:
+    """Where the unreadable files of a staging dataset are listed."""
+    return f"{staging.rstrip('/')}_quarantine"
+
+
+def _selected(files: DataFrame, chosen: DataFrame, attribute: str | None) -> DataFrame:
+    """Parse the chosen files only; ``chosen`` is materialised."""
+    low, high, number = chosen.agg(F.min("file_path"), F.max("file_path"), F.count("*")).first()
+    if not number:
+        files = files.where(F.lit(False))
+    bodies = json_files(files.where(F.col("file_path").between(low, high))).select("file_path", "content")
+    if number <= BROADCAST_FILES:
+        bodies = bodies.join(F.broadcast(chosen), "file_path")
+        return parse_for_staging(bodies, attribute, keep=("ordinal", "batch_no"))
+    return parse_for_staging(bodies, attribute).join(chosen, "file_path")
 
 
 def ingest(
@@ -48,68 +64,67 @@ def ingest(
     staging: str,
     quarantine: str,
     *,
-    attribute: str = DEFAULT_ATTRIBUTE,
+    attribute: str | None = DEFAULT_ATTRIBUTE,
     alias: str = DEFAULT_ALIAS,
     replace: bool = False,
     batches_per_commit: int | None = None,
     staged_at: dt.datetime | None = None,
     report: str | None = None,
+    format: str = "parquet",
+    compression: str = "snappy",
 ) -> DataFrame:
     """Stage the documents of the files listed in ``manifest``.
 
     ``files`` supplies ``file_path, content``; ``manifest`` (see
     :func:`faultline.operators.manifest.file_manifest`) chooses the files and
     their ``ordinal``/``batch_no``.  Documents are appended to ``staging`` (or
-    replace it with ``replace=True``), unreadable files go to ``quarantine``
-    with a reason.  Returns one report row per batch (files, rows,
-    quarantined), also appended to ``report`` when given.
-
-    File bodies never cross a shuffle: files are parsed where they are read
-    (restricted to the manifest's path range, a predicate the scan can use),
-    and the narrow parse output is joined to the manifest by path.
+    replace it with ``replace=True``) with one field, or whole as ``document``
+    if ``attribute`` is None.  Unreadable files go to ``quarantine`` with a
+    reason, each once however often it is met.  Returns one report row per batch
+    (files, rows, quarantined), also appended to ``report`` when given.
+
+    With ``batches_per_commit`` so many batches are read, parsed and appended at a
+    time, and an interrupted run keeps what it finished; without it all files are one
+    commit.  File bodies never cross a shuffle.
     """
-    staged_at = staged_at or run_timestamp()
+    spark = files.sparkSession
+    stamp = F.lit(staged_at or run_timestamp()).cast("timestamp")
+    alias = alias if attribute else "document"
     # The chosen listing is narrow; materialising it once keeps its ordinals
-    # fixed for the bounds and the join, and cuts the lineage back to the listing.
-    chosen = cut_lineage(manifest.select(F.col("path").alias("file_path"), "ordinal", "batch_no"))
-    low, high = path_bounds(chosen.withColumnRenamed("file_path", "path"))
-    if low is None:
-        files = files.where(F.lit(False))
-    else:
-        files = files.where(F.col("file_path").between(low, high))
-    narrow = parse_for_staging(json_files(files).select("file_path", "content"), attribute)
-    keep = ("ordinal", "batch_no")
-    parsed = persist_parsed(narrow.join(chosen, "file_path"))
-    try:
-        stamp = F.lit(staged_at).cast("timestamp")
-        rows = staging_rows(parsed, attribute, alias, keep=keep).select(
-            "source_file", alias, "batch_no", stamp.alias("staged_at"), "ordinal"
-        )
-        bad = quarantine_rows(parsed, keep=("batch_no",)).withColumn("staged_at", stamp)
-        if batches_per_commit:
-            bounds = parsed.agg(F.min("batch_no"), F.max("batch_no")).first()
-            lo, hi = (bounds[0], bounds[1]) if bounds[0] is not None else (0, -1)
-            commits = [(b, b + batches_per_commit - 1) for b in range(lo, hi + 1, batches_per_commit)]
-        else:
-            commits = [None]
-        for i, span in enumerate(commits):
-            part = rows if span is None else rows.where(F.col("batch_no").between(*span))
-            if replace and i == 0:
-                replace_staged(part, staging)
+    # fixed and cuts the lineage back to the listing.
+    listed = cut_lineage(manifest.select(F.col("path").alias("file_path"), "ordinal", "batch_no"))
+    spans: list[tuple[int, int] | None] = [None]
+    if batches_per_commit:
+        first, last = listed.agg(F.min("batch_no"), F.max("batch_no")).first()
+        if first is not None:
+            spans = [(b, b + batches_per_commit - 1) for b in range(first, last + 1, batches_per_commit)]
+    reports = None
+    for span in spans:
+        chosen = listed if span is None else listed.where(F.col("batch_no").between(*span))
+        parsed = persist_parsed(_selected(files, chosen, attribute))
+        try:
+            bad = quarantine_rows(parsed, keep=("batch_no",)).withColumn("staged_at", stamp)
+            rows = staging_rows(parsed, attribute, alias, keep=("ordinal", "batch_no"))
+            rows = rows.select("source_file", "doc_index", alias, "batch_no", stamp.alias("staged_at"), "ordinal")
+            if replace and span == spans[0]:
+                replace_staged(bad, quarantine)
+                replace_staged(rows, staging, format, compression)
             else:
-                append_staged(part, staging)
-        append_staged(bad, quarantine)
-        per_batch = parsed.groupBy("batch_no").agg(
-            F.count(F.lit(1)).alias("files"),
-            F.sum(F.size("docs")).cast("long").alias("rows"),
-            F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
-        )
-        per_batch = cut_lineage(per_batch.withColumn("staged_at", stamp))
-    finally:
-        parsed.unpersist()
-    if report is not None:
-        append_staged(per_batch, report)
-    return per_batch
+                known = read_written(spark, quarantine, QUARANTINE).select("file_path")
+                append_staged(bad.join(known, "file_path", "left_anti"), quarantine)
+                append_staged(rows, staging, format, compression)
+            per_batch = parsed.groupBy("batch_no").agg(
+                F.count(F.lit(1)).alias("files"),
+                F.sum(F.size("docs")).cast("long").alias("rows"),
+                F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+            )
+            per_batch = cut_lineage(per_batch.withColumn("staged_at", stamp))
+        finally:
+            parsed.unpersist()
+        if report is not None:
+            append_staged(per_batch, report)
+        reports = per_batch if reports is None else reports.unionByName(per_batch)
+    return reports
 
 
 def rows_of_run(spark: SparkSession, staging: str, staged_at: dt.datetime) -> DataFrame:
@@ -151,7 +166,7 @@ def error_batch_ingest(
     batch_size: int = M.DEFAULT_BATCH_SIZE,
     max_batches: int | None = None,
     staging: str | None = None,
-    batches_per_commit: int | None = None,
+    batches_per_commit: int | None = 1,
 ) -> DataFrame:
     """Stage every listed file's documents in path-ordered batches; returns the staged rows."""
     base = scratch_path(spark, "batch-ingest")
@@ -165,7 +180,7 @@ def error_batch_ingest(
         files,
         manifest,
         staging,
-        f"{base}/quarantine",
+        quarantine_of(staging),
         staged_at=started,
         batches_per_commit=batches_per_commit,
         report=f"{base}/reports",
@@ -185,16 +200,28 @@ def error_ingest_from_position(
     files = error_files(spark, root)
     manifest = M.from_position(M.file_manifest(files), start)
     started = run_timestamp()
-    ingest(files, manifest, staging, f"{base}/quarantine", staged_at=started, report=f"{base}/reports")
+    ingest(files, manifest, staging, quarantine_of(staging), staged_at=started, report=f"{base}/reports")
     return rows_of_run(spark, staging, started).select("source_file", "ordinal", DEFAULT_ALIAS)
 
 
 def resume_ingest(spark: SparkSession, files: DataFrame, staging: str, quarantine: str) -> DataFrame:
-    """Stage exactly the listed files that ``staging`` holds no row for; returns the new rows."""
+    """Stage exactly the listed files that ``staging`` holds no row for; returns the new rows.
+
+    Files that an earlier run found unreadable are left out too, so a finished run parses
+    nothing when it is repeated.
+    """
     manifest = M.pending(M.file_manifest(files), read_staged(spark, staging))
+    unreadable = read_written(spark, quarantine, QUARANTINE).select(F.col("file_path").alias("path"))
+    empty = read_written(spark, f"{quarantine}_none", "path string")
+    manifest = cut_lineage(manifest.join(unreadable, "path", "left_anti").join(empty, "path", "left_anti"))
     started = run_timestamp()
     ingest(files, manifest, staging, quarantine, staged_at=started)
-    return rows_of_run(spark, staging, started)
+    new = rows_of_run(spark, staging, started)
+    # Readable files without a document, such as an empty array, leave no row to know them by.
+    known = new.select(F.col("source_file").alias("path")).distinct()
+    refused = read_written(spark, quarantine, QUARANTINE).select(F.col("file_path").alias("path"))
+    append_staged(manifest.select("path").join(known, "path", "left_anti").join(refused, "path", "left_anti"), f"{quarantine}_none")
+    return new
 
 
 def error_ingest_resume(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
@@ -206,7 +233,7 @@ def error_ingest_resume(spark: SparkSession, root: str, staging: str | None = No
     if staging is None:
         staging = f"{base}/staging"
         seed_staging(spark, root, staging)
-    rows = resume_ingest(spark, error_files(spark, root), staging, f"{base}/quarantine")
+    rows = resume_ingest(spark, error_files(spark, root), staging, quarantine_of(staging))
     return rows.select("source_file", DEFAULT_ALIAS)
 
 
@@ -222,7 +249,7 @@ def error_reingest(spark: SparkSession, root: str, staging: str | None = None) -
     if staging is None:
         staging = f"{base}/staging"
         seed_staging(spark, root, staging)
-    return reingest(spark, error_files(spark, root), staging, f"{base}/quarantine").select(
+    return reingest(spark, error_files(spark, root), staging, quarantine_of(staging)).select(
         "source_file", DEFAULT_ALIAS, "batch_no"
     )
 
@@ -230,8 +257,8 @@ def error_reingest(spark: SparkSession, root: str, staging: str | None = None) -
 def merge_by_file(spark: SparkSession, files: DataFrame, staging: str, quarantine: str) -> DataFrame:
     """Replace every listed file's staged rows with its current rows; keep unlisted files' rows.
 
-    The merged dataset is checkpointed before it overwrites ``staging`` (a
-    dataset cannot be overwritten while it is being read).
+    The merged dataset is complete in shared storage before it overwrites ``staging``,
+    so a run that fails while overwriting can be repeated.
     """
     manifest = M.file_manifest(files)
     started = run_timestamp()
@@ -251,7 +278,7 @@ def staging_merge_by_file(spark: SparkSession, root: str, staging: str | None =
     if staging is None:
         staging = f"{base}/staging"
         seed_staging(spark, root, staging)
-    return merge_by_file(spark, error_files(spark, root), staging, f"{base}/quarantine").select(
+    return merge_by_file(spark, error_files(spark, root), staging, quarantine_of(staging)).select(
         "source_file", DEFAULT_ALIAS
     )
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators.aggregates import ip_summary, top_by_count
-from faultline.operators.documents import classify_files, document_texts, explode_documents
+from faultline.operators.documents import classify_files, document_texts, explode_documents, quarantined
 from faultline.operators.manifest import file_manifest
 from faultline.operators.schema_discovery import discover_schema
+from faultline.operators.staging import persist_parsed
 from faultline.plans.curated import TYPED_FIELDS, typed_documents
 from faultline.plans.error_reports import request_ips
 from faultline.plans.ingest import ingest
@@ -28,17 +29,14 @@ def raw_file_landing(spark: SparkSession, root: str, dest: str | None = None) ->
 
 
 def route_documents(files: DataFrame, good: str, quarantine: str) -> None:
-    """Write readable documents (typed) and quarantined files to separate outputs.
-
-    Two independent passes instead of caching parsed documents between two
-    writes: the quarantine needs only a light parse (kind and OccurredOn), the
-    good output the full typed parse.
-    """
-    reasons = classify_files(files, prune(ERROR_DOCUMENT, ["OccurredOn"]))
-    replace_staged(reasons.where(F.col("reason").isNotNull()).select("file_path", "reason"), quarantine)
-    classified = classify_files(files, prune(ERROR_DOCUMENT, TYPED_FIELDS))
-    docs = explode_documents(classified.where(F.col("reason").isNull()))
-    replace_staged(typed_documents(docs), good)
+    """Write readable documents (typed) and quarantined files to separate outputs, from one parse."""
+    classified = persist_parsed(classify_files(files, prune(ERROR_DOCUMENT, TYPED_FIELDS)))
+    try:
+        replace_staged(quarantined(classified), quarantine)
+        docs = explode_documents(classified.where(F.col("reason").isNull()))
+        replace_staged(typed_documents(docs), good)
+    finally:
+        classified.unpersist()
 
 
 def error_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -107,13 +105,16 @@ RAW_DATABASE = "raw"
 
 
 def register_lake(spark: SparkSession, root: str, database: str = RAW_DATABASE) -> list[str]:
-    """Register the lake's tables as external catalog tables of ``database``."""
+    """Register the lake's tables as external catalog tables of ``database``.
+
+    Tables of another lake under the same names are registered anew; their files stay.
+    """
     ensure_database(spark, database, scratch_path(spark, f"{database}-db"))
     names = []
     for name in LAKE_TABLES:
         full = f"{database}.{name}"
-        if not spark.catalog.tableExists(full):
-            spark.sql(f"CREATE TABLE {quote_name(full)} USING parquet LOCATION '{table_path(root, name)}'")
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(full)}")
+        spark.sql(f"CREATE TABLE {quote_name(full)} USING parquet LOCATION '{table_path(root, name)}'")
         names.append(full)
     return names
 

@@ -24,11 +24,17 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering a private one if unset."""
+    """The session's shared checkpoint folder.
+
+    Where it is unset, a local session gets a private temporary folder and a cluster an
+    error: its machines would not see each other's files.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="faultline-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -30,6 +31,16 @@ def read_staged(spark: SparkSession, path: str, format: str = "parquet") -> Data
     return spark.read.format(format).option("mergeSchema", "true").load(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The dataset at ``path`` with ``schema``, empty if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def nested_as_json(df: DataFrame) -> DataFrame:
     """Turn struct, array and map columns into JSON text so CSV can hold them."""
     cols = []

@@ -9,7 +9,7 @@ a transaction log: there is no atomic commit or time travel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -115,19 +115,29 @@ def table_location(spark: SparkSession, name: str) -> str:
     return detail.first()["data_type"]
 
 
-def split_column(seed: int, n: int = 10):
-    """Split number ``0..n-1`` drawn from Spark's seeded per-row random stream."""
-    return F.floor(F.rand(seed) * n).cast("int")
+def split_column(df: DataFrame, seed: int, n: int = 10) -> Column:
+    """Split number ``0..n-1`` of a row: a seeded hash of all its columns.
+
+    It depends on the row alone, not on how the input is partitioned.
+    """
+    return F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(n)).cast("int")
 
 
-def append_table_in_splits(df: DataFrame, name: str, n: int = 10, seed: int = 42, path: str | None = None) -> DataFrame:
+def append_table_in_splits(
+    df: DataFrame,
+    name: str,
+    n: int = 10,
+    seed: int = 42,
+    path: str | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """Replace ``name`` by writing ``df`` as ``n`` disjoint random splits, one commit each.
 
-    The input is split once (a seeded column) and persisted, so every split is
-    computed from the same rows.  Returns ``(split, rows)`` per split.
+    All columns of ``df`` decide a row's split, ``columns`` are written.  Returns
+    ``(split, rows)`` per split and a last row with a null split and the table's row count.
     """
     spark = df.sparkSession
-    tagged = df.withColumn("_split", split_column(seed, n)).persist()
+    tagged = df.select(*(columns or df.columns), split_column(df, seed, n).alias("_split")).persist()
     try:
         sizes = {r["_split"]: r["rows"] for r in tagged.groupBy("_split").agg(F.count(F.lit(1)).alias("rows")).collect()}
         for i in range(n):
@@ -138,7 +148,8 @@ def append_table_in_splits(df: DataFrame, name: str, n: int = 10, seed: int = 42
             writer.saveAsTable(name)
     finally:
         tagged.unpersist()
-    return spark.createDataFrame([(i, int(sizes.get(i, 0))) for i in range(n)], "split int, rows long")
+    counts = [(i, int(sizes.get(i, 0))) for i in range(n)]
+    return spark.createDataFrame([*counts, (None, _count(spark.table(name)))], "split int, rows long")
 
 
 def table_history(spark: SparkSession, history: str, name: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ All documents here are made up for the test.
 """
 
 import datetime as dt
+import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from faultline.functions.json import text_map
 from faultline.functions.timestamps import instant_micros, is_valid_instant, local_date, utc_instant
 from faultline.functions.text import message_template
 from faultline.operators import incidents as I
-from faultline.operators.documents import classify_files, documents, quarantined
+from faultline.operators.documents import classify_files, document_texts, documents, quarantined
 from faultline.operators.ordinals import with_ordinal
+from faultline.operators.schema_discovery import discover_schema
 from faultline.plans.curated import flatten_errors
 from faultline.schemas import ERROR_DOCUMENT, prune
 
@@ -154,3 +157,26 @@ def test_root_cause_chains_deeper_than_the_first_unroll(spark):
     files = spark.createDataFrame(rows, "file_path string, content string")
     got = {(r["outer_class"], r["root_class"], r["depth"]) for r in root_causes(files, levels=2).collect()}
     assert got == {("C0", "C10", 10), ("C0", "C1", 1), ("Solo", "Solo", 0)}
+
+
+def test_only_standard_json_and_real_objects_are_documents(spark):
+    """Corrupted texts made up for the test."""
+    good = '{"MachineName": "m", "OccurredOn": "2024-05-01T00:00:00Z"}'
+    texts = {
+        "quotes": ("{'MachineName': 'm'}", "malformed_json", 0),
+        "nan": ('{"MachineName": NaN}', "malformed_json", 0),
+        "control": ('{"MachineName": "a\nb"}', "malformed_json", 0),
+        "elements": (f'[{good}, {json.dumps(good)}, 5, null, {good}]', "not_an_object", 2),
+        "newline": ('{"OccurredOn": "2024-05-01T00:00:00Z\\n"}', "bad_timestamp", 1),
+        "good": (good, None, 1),
+    }
+    rows = [(f"{name}.json", text) for name, (text, *_) in texts.items()]
+    files = spark.createDataFrame(rows, "file_path string, content string")
+    schema = prune(ERROR_DOCUMENT, ["MachineName", "OccurredOn"])
+    reasons = {r.file_path: r.reason for r in classify_files(files, schema).collect()}
+    assert reasons == {f"{name}.json": reason for name, (_, reason, _) in texts.items()}
+    for frame in (documents(files, schema), document_texts(files)):
+        found = Counter(r.source_file for r in frame.collect())
+        assert found == Counter({f"{name}.json": n for name, (_, _, n) in texts.items() if n})
+    paths = {r.path: r.documents for r in discover_schema(document_texts(files)).collect()}
+    assert paths == {"MachineName": 3, "OccurredOn": 4}

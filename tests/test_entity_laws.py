@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from faultline.operators.entities import merge_latest
+from faultline.operators.entities import merge_latest, with_document
 from faultline.session import scratch_path
 from faultline.sinks.tables import append_merging_schema, ensure_database, replace_table
 
@@ -25,7 +25,7 @@ FETCHES = [
 
 
 def latest(df):
-    return sorted((r["url"], r["fetched_at"], r["body"]) for r in df.collect())
+    return sorted((r["url"], r["fetched_at"], r["body"]) for r in with_document(df).collect())
 
 
 def test_merging_in_any_order_or_batches_gives_the_same_table(spark):
@@ -34,7 +34,7 @@ def test_merging_in_any_order_or_batches_gives_the_same_table(spark):
         ("u1", dt.datetime(2024, 7, 1, 2), '{"name": "b"}'),
         ("u3", dt.datetime(2024, 7, 1, 4), '{"name": "d"}'),
     ]
-    assert {r["url"]: r["fetch_count"] for r in once.collect()} == {"u1": 3, "u3": 3}
+    assert {r["url"]: r["fetch_count"] for r in with_document(once).collect()} == {"u1": 3, "u3": 3}
     late_first = merge_latest(None, spark.createDataFrame(FETCHES[2:], SCHEMA))
     both = merge_latest(late_first, spark.createDataFrame(FETCHES[:2], SCHEMA))
     assert latest(both) == latest(once)

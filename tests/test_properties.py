@@ -7,9 +7,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from faultline.functions.json import content_kind
 from faultline.functions.timestamps import is_valid_instant, local_date
 
+from faultline.operators.documents import parse_files
+from faultline.schemas import ERROR_DOCUMENT, prune
+
 from tests import model as M
 
 json_values = st.recursive(
@@ -34,9 +36,9 @@ file_texts = st.builds(
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(file_texts, min_size=20, max_size=60))
 def test_kinds_agree_with_python_json(spark, texts):
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(content_kind(F.col("t"))).collect()]
-    assert got == [M.classify(t)[0] for t in texts]
+    df = spark.createDataFrame(list(enumerate(texts)), "file_path int, content string")
+    got = {r["file_path"]: r["kind"] for r in parse_files(df, prune(ERROR_DOCUMENT, ["MachineName"])).collect()}
+    assert [got[i] for i in range(len(texts))] == [M.classify(t)[0] for t in texts]
 
 
 timestamps = st.builds(
