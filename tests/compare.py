@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("error_files", "staged_errors", "storage_objects", "entity_index", "entity_docs")
+TABLES = ("error_files", "raw_listing", "staged_errors", "storage_objects", "entity_index", "entity_docs")
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
