@@ -160,6 +160,16 @@ def arc_records(archives: DataFrame) -> DataFrame:
     return _map_files(archives, PARSED, parse_arc, (6, 7))
 
 
+def payload_digests(archives: DataFrame) -> DataFrame:
+    """What tells equal payloads apart, without the payloads themselves."""
+
+    def read(path: str, content: bytes) -> Iterator[tuple]:
+        for record_id, kind, _, _, date, _, _, _, digest, _ in parse_arc(path, content):
+            yield record_id, kind, date, digest
+
+    return _map_files(archives, "record_id string, record_type string, date string, digest string", read, ())
+
+
 def warc_record(row: dict) -> bytes:
     """One WARC/1.1 record without the two line ends that close it."""
     revisit = row["refers_to"] is not None
@@ -192,8 +202,9 @@ def write_warc(archives: DataFrame, path: str) -> None:
     latest = F.max(F.struct("date", "record_id"))
     repeated = scratch_path(archives.sparkSession, "payloads")
     (
-        records.where("record_type = 'response'")
-        .groupBy(F.col("payload_digest").alias("digest"))
+        payload_digests(archives)
+        .where("record_type = 'response'")
+        .groupBy("digest")
         .agg(latest.alias("latest"), F.count("*").alias("copies"))
         .where("copies > 1")
         .select("digest", F.col("latest.record_id").alias("latest_id"))
