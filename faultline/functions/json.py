@@ -80,11 +80,18 @@ def text_map(json_text: Column) -> Column:
 
     Keys keep their spelling (``Accept`` and ``accept`` stay apart); string values
     come as-is, numbers and literals as their JSON text, nested values as compact JSON.
+    Decimals arrive here in their shortest form, as Spark's JSON reader writes them.
     """
     parsed = F.from_json(json_text, TEXT_MAP)
-    nested = F.transform_values(
-        parsed, lambda k, v: F.when(F.substring(v, 1, 1).isin("{", "["), nested_text(v)).otherwise(v)
-    )
+    typed = F.from_json(json_text, "map<string,variant>")
+
+    def value(key: Column, text: Column) -> Column:
+        # A text may look like a nested value; then its type decides.
+        kind = F.schema_of_variant(F.try_element_at(typed, key))
+        nested = F.substring(text, 1, 1).isin("{", "[") & F.coalesce(kind != "STRING", F.lit(True))
+        return F.when(nested, nested_text(text)).otherwise(text)
+
+    nested = F.transform_values(parsed, value)
     return F.when(first_char(json_text) == "{", nested)
 
 

@@ -76,7 +76,11 @@ def stream_ip_counts(files: DataFrame, table: str, checkpoint: str, processing_t
     counts = ip_summary(staging_rows(parsed))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(batch, table, batch_id, ["RequestIpAddress"])
+        changed = batch.persist()  # publishing reads it twice, and its state must be updated once
+        try:
+            publish_snapshot(changed, table, batch_id, ["RequestIpAddress"])
+        finally:
+            changed.unpersist()
 
     return _start(counts, each, checkpoint, processing_time, mode="update")
 

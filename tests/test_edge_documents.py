@@ -116,6 +116,12 @@ def test_text_maps_and_wide_rows(files):
     assert maps == [{"Accept": "a", "accept": "b", "n": "1.5", "o": '{"x":[1]}', "z": None}, None, {}]
 
 
+def test_text_that_looks_like_json_stays_as_written(spark):
+    text = json.dumps({"note": '{"a": "\\ud83d\\ude00"}', "list": "[1.50]", "object": {"a": "🙂"}})
+    row = spark.createDataFrame([(text,)], "t string").select(text_map(F.col("t"))).first()[0]
+    assert row == {"note": '{"a": "\\ud83d\\ude00"}', "list": "[1.50]", "object": '{"a":"🙂"}'}
+
+
 def test_message_template(spark):
     df = spark.createDataFrame(
         [("Order 12345 failed for user deadbeef01 at 0x1f",), ("cafebabe cafe 1234abcd9 x",), (None,)], "m string"
