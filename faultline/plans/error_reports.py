@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructType, VariantType
 
 from faultline.functions import json as J
 from faultline.functions.text import message_template, url_path
@@ -359,15 +359,15 @@ NULL_RATE_FIELDS = (
     "User.Identifier",
 )
 
-# Every profiled field is read as JSON text: strings as-is, arrays and objects as
-# compact JSON, so '' / [] / {} can be told apart from missing values.
+# Every profiled field keeps its JSON type, so an empty array can be told apart from
+# the text "[]", and both from a missing value.
 _PROFILE = struct_of(
-    Request=struct_of(IpAddress=StringType(), QueryString=struct_of(lac=StringType())),
-    UserCustomData=struct_of(tableName=StringType()),
-    OccurredOn=StringType(),
-    Error=struct_of(ClassName=StringType(), StackTrace=StringType()),
-    MachineName=StringType(),
-    User=struct_of(Identifier=StringType()),
+    Request=struct_of(IpAddress=VariantType(), QueryString=struct_of(lac=VariantType())),
+    UserCustomData=struct_of(tableName=VariantType()),
+    OccurredOn=VariantType(),
+    Error=struct_of(ClassName=VariantType(), StackTrace=VariantType()),
+    MachineName=VariantType(),
+    User=struct_of(Identifier=VariantType()),
 )
 
 
@@ -377,8 +377,8 @@ def field_null_rates(spark: SparkSession, root: str) -> DataFrame:
     aggs = []
     for field in NULL_RATE_FIELDS:
         value = F.col("doc." + field)
-        aggs.append(F.count_if(value.isNull()).alias(f"m_{field}"))
-        aggs.append(F.count_if(value.isin("", "[]", "{}")).alias(f"e_{field}"))
+        aggs.append(F.count_if(value.isNull() | F.is_variant_null(value)).alias(f"m_{field}"))
+        aggs.append(F.count_if(F.to_json(value).isin('""', "[]", "{}")).alias(f"e_{field}"))
     wide = docs.agg(F.count(F.lit(1)).alias("documents"), *aggs)
     rows = F.array(
         *[

@@ -18,7 +18,9 @@ from faultline.operators.documents import classify_files, document_texts, docume
 from faultline.operators.ordinals import with_ordinal
 from faultline.operators.schema_discovery import discover_schema
 from faultline.plans.curated import flatten_errors
+from faultline.plans.error_reports import field_null_rates
 from faultline.schemas import ERROR_DOCUMENT, prune
+from faultline.session import scratch_path
 
 FILES = [
     ("a.json", '{"Request": {"IpAddress": "10.0.0.1", "QueryString": {"lac": "ACC-1"}}, "OccurredOn": "2024-03-10T23:30:00-05:00", "UserCustomData": {"tableName": "orders"}}'),
@@ -122,6 +124,15 @@ def test_text_that_looks_like_json_stays_as_written(spark):
     assert row == {"note": '{"a": "\\ud83d\\ude00"}', "list": "[1.50]", "object": '{"a":"🙂"}'}
 
 
+def test_empty_values_are_told_from_texts_that_look_empty(spark):
+    texts = ['{"MachineName": "[]"}', '{"MachineName": []}', '{"MachineName": ""}', '{"MachineName": null}', "{}"]
+    folder = scratch_path(spark, "profile")
+    files = spark.createDataFrame([(f"{i}.json", t) for i, t in enumerate(texts)], "file_path string, content string")
+    files.write.parquet(f"{folder}/error_files.parquet")
+    rates = {r.field: (r.documents, r.missing, r.empty) for r in field_null_rates(spark, folder).collect()}
+    assert rates["MachineName"] == (5, 2, 2)
+
+
 def test_message_template(spark):
     df = spark.createDataFrame(
         [("Order 12345 failed for user deadbeef01 at 0x1f",), ("cafebabe cafe 1234abcd9 x",), (None,)], "m string"
