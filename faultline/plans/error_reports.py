@@ -7,7 +7,7 @@ materialises the other hundred fields of a 16 KB document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, VariantType
 
@@ -30,7 +30,7 @@ from faultline.operators.aggregates import (
 from faultline.operators.documents import documents, json_files, parse_files
 from faultline.schemas import ERROR_DOCUMENT, prune, struct_of
 from faultline.sinks.files import export_csv, read_csv_report
-from faultline.session import scratch_path
+from faultline.session import cut_lineage, scratch_path
 from faultline.sources.tables import error_files
 
 IP = "Request.IpAddress"
@@ -232,39 +232,37 @@ def cause_chain(levels: int) -> StructType:
     return struct_of(Error=inner)
 
 
-def _root_cause(files: DataFrame, levels: int) -> DataFrame:
-    """Adds ``outer_class``, ``root_class``, ``depth`` and ``deeper`` per document."""
-    docs = documents(files, cause_chain(levels)).where(F.col("doc.Error").isNotNull())
-    chain = [F.col("doc.Error")]
+def _follow(error: Column, levels: int, above: Column) -> list[Column]:
+    """Root class, depth and unread rest of a chain that starts ``above`` levels down."""
+    chain = [error]
     for _ in range(levels):
         chain.append(chain[-1].getField("InnerError"))
-    depth = F.lit(0)
+    depth = above
     for step in chain[1:]:
         depth = depth + step.isNotNull().cast("int")
     root_class = F.when(F.lit(False), F.lit(None).cast("string"))
     for step in reversed(chain):
         root_class = root_class.when(step.isNotNull(), step.getField("ClassName"))
-    deeper = chain[-1].isNotNull() & (J.first_char(chain[-1].getField("InnerError")) == "{")
-    return docs.select(
-        F.col("doc.Error.ClassName").alias("outer_class"),
-        root_class.alias("root_class"),
-        depth.alias("depth"),
-        deeper.alias("deeper"),
-    )
+    rest = chain[-1].getField("InnerError")
+    return [root_class.alias("root_class"), depth.alias("depth"), F.when(J.first_char(rest) == "{", rest).alias("rest")]
 
 
 def root_causes(files: DataFrame, levels: int = 8) -> DataFrame:
     """Per document: outer class, innermost-cause class and chain depth.
 
-    The chain is unrolled ``levels`` deep in a single parse; if any document
-    goes deeper, the parse runs again with twice the depth, so the result is
-    exact for chains of any length.
+    Chains are unrolled ``levels`` deep in one parse of the files; of deeper ones only the
+    rest is parsed on, so the result is exact for chains of any length.
     """
-    while True:
-        causes = _root_cause(files, levels)
-        if not causes.where("deeper").take(1):
-            return causes
-        levels *= 2
+    schema = cause_chain(levels)
+    docs = documents(files, schema).where(F.col("doc.Error").isNotNull())
+    outer = F.col("doc.Error.ClassName").alias("outer_class")
+    step = cut_lineage(docs.select(outer, *_follow(F.col("doc.Error"), levels, F.lit(0))))
+    found = step.where("rest is null")
+    while (deeper := step.where("rest is not null")).take(1):
+        inner = deeper.select("outer_class", "depth", F.from_json("rest", schema["Error"].dataType, J.STRICT).alias("error"))
+        step = cut_lineage(inner.select("outer_class", *_follow(F.col("error"), levels, F.col("depth") + 1)))
+        found = found.unionByName(step.where("rest is null"))
+    return found.drop("rest")
 
 
 def root_cause_classes(spark: SparkSession, root: str, levels: int = 8) -> DataFrame:
