@@ -173,7 +173,9 @@ def _giant_pieces(documents: DataFrame, model_file: str, chunk: int) -> DataFram
     chunks = numbered.where(F.length("text") >= chunk).mapInArrow(
         cut, f"row bigint, doc_id {kind}, part int, text string, begin int, end int"
     )
-    chunks = cut_lineage(chunks.repartition("row", "part"))
+    # A given number of partitions is kept: chunks are few bytes but long work.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = cut_lineage(chunks.repartition(tasks, "row", "part"))
 
     def matrices() -> Callable[..., dict]:
         pieces = Pieces(model_file)
