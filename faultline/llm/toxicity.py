@@ -35,8 +35,6 @@ SAMPLE_ROWS = 30_000
 LEAST_TOXIC, LEAST_SHARE = 8, 0.95
 #: Different words that must share a stem.
 LEAST_WORDS = 3
-#: Terms held against the clean documents, at most.
-MOST_CANDIDATES = 20_000
 STEM_LENGTHS = range(2, 9)
 
 LEXICON = {
@@ -152,8 +150,8 @@ def _terms(text: str) -> Iterator[tuple[str, str, str]]:
         before = word
 
 
-def _candidates(toxic: DataFrame) -> frozenset[str]:
-    """Terms found in many toxic texts and after many different words.
+def _toxic_terms(toxic: DataFrame) -> DataFrame:
+    """``term, toxic``: terms found in many toxic texts and after many different words.
 
     Copies of one text repeat its contexts, so they give its words no weight.  A stem also
     needs several words that begin with it.
@@ -161,50 +159,63 @@ def _candidates(toxic: DataFrame) -> frozenset[str]:
 
     def start() -> Callable[[list], dict]:
         def handle(texts: list) -> dict:
-            words, contexts = defaultdict(set), defaultdict(set)
+            counts, words, contexts = Counter(), defaultdict(set), defaultdict(set)
             for text in texts:
+                seen = set()
                 for term, word, before in _terms(text or ""):
+                    seen.add(term)
                     if len(words[term]) < LEAST_WORDS:
                         words[term].add(word)
                     if len(contexts[term]) < LEAST_TOXIC:
                         contexts[term].add(before)
-            return {"term": list(words), "words": map(list, words.values()), "contexts": map(list, contexts.values())}
+                counts.update(seen)
+            found = {"words": words, "contexts": contexts}
+            return {"term": list(counts), "toxic": list(counts.values())} | {
+                name: [list(sets[term]) for term in counts] for name, sets in found.items()
+            }
 
         return handle
 
     def kinds(column: str) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_list(column))))
 
-    found = map_columns(toxic.select("text"), "term string, words array<string>, contexts array<string>", start)
-    chosen = (
-        found.groupBy("term")
-        .agg(kinds("words").alias("words"), kinds("contexts").alias("contexts"))
-        .where(F.col("contexts") >= LEAST_TOXIC)
+    schema = "term string, toxic bigint, words array<string>, contexts array<string>"
+    return (
+        map_columns(toxic.select("text"), schema, start)
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), kinds("words").alias("words"), kinds("contexts").alias("contexts"))
+        .where((F.col("toxic") >= LEAST_TOXIC) & (F.col("contexts") >= LEAST_TOXIC))
         .where(~F.col("term").endswith("-") | (F.col("words") >= LEAST_WORDS))
-        .orderBy(F.desc("contexts"), "term")
-        .limit(MOST_CANDIDATES)
+        .select("term", "toxic")
     )
-    return frozenset(row["term"] for row in chosen.collect())
 
 
-def _learned_terms(sample: DataFrame) -> frozenset[str]:
-    """Candidates that occur in toxic documents almost only."""
-    candidates = _candidates(sample.where("toxic = 1"))
+def _clean_terms(clean: DataFrame) -> DataFrame:
+    """``term, clean``: the number of clean texts that each term occurs in."""
 
-    def start() -> Callable[[list, list], dict]:
-        def handle(texts: list, labels: list) -> dict:
-            found = {0: Counter(), 1: Counter()}
-            for text, label in zip(texts, labels, strict=True):
-                found[label].update(candidates.intersection(t for t, *_ in _terms(text or "")))
-            terms = list(found[0] | found[1])
-            return {"term": terms, "toxic": [found[1][t] for t in terms], "clean": [found[0][t] for t in terms]}
+    def start() -> Callable[[list], dict]:
+        def handle(texts: list) -> dict:
+            counts = Counter()
+            for text in texts:
+                counts.update({term for term, *_ in _terms(text or "")})
+            return {"term": list(counts), "clean": list(counts.values())}
 
         return handle
 
-    counts = map_columns(sample.select("text", "toxic"), "term string, toxic bigint, clean bigint", start)
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    pure = F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))
-    return frozenset(row["term"] for row in totals.where(pure & (F.col("toxic") >= LEAST_TOXIC)).collect())
+    found = map_columns(clean.select("text"), "term string, clean bigint", start)
+    return found.groupBy("term").agg(F.sum("clean").alias("clean"))
+
+
+def _learned_terms(sample: DataFrame) -> frozenset[str]:
+    """Terms that occur in toxic documents almost only.
+
+    All terms are counted and compared in Spark, so rare ones are weighed like common
+    ones, and only those that are learned reach the driver.
+    """
+    toxic, clean = _toxic_terms(sample.where("toxic = 1")), _clean_terms(sample.where("toxic = 0"))
+    both = F.col("toxic") + F.coalesce("clean", F.lit(0))
+    learned = toxic.join(clean, "term", "left").where(F.col("toxic") >= LEAST_SHARE * both)
+    return frozenset(row["term"] for row in learned.select("term").collect())
 
 
 def _fit(model: Model, sample: DataFrame) -> Model:

@@ -1,6 +1,7 @@
 """The clause grammar, and held-out accuracy of what is learned; all insults are made-up use."""
 
 import random
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,21 @@ def test_copies_of_one_toxic_text_teach_nothing_about_its_other_words(spark):
     assert not learn(documents, labels).words
 
 
+def test_a_rare_insult_is_learned_among_tens_of_thousands_of_common_words(spark):
+    generator = random.Random(4)
+    common = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)]
+    rows = []
+    for i in range(40):
+        words = generator.sample(common, len(common))
+        if i % 2:
+            words.insert(generator.randrange(1, len(words)), "zwurf")
+        rows.append((i, " ".join(words)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    model = learn(documents, labels)
+    assert (model.words, model.stems) == ({"zwurf"}, frozenset())
+
+
 def test_nulls_and_empty_tables(spark):
     documents = spark.createDataFrame([(None, "You idiot, you moron, you trash"), (1, None), (1, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
