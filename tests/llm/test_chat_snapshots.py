@@ -1,6 +1,7 @@
 """Snapshot collapse against comparison of whole turn lists; all chat turns are made up."""
 
 import random
+import re
 from collections import defaultdict
 
 from faultline.llm import chat_snapshots
@@ -42,3 +43,25 @@ def test_rendering(spark):
         None: "<|im_start|>user\nlost<|im_end|>\n",
     }
     assert collapse_and_render(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_parts_are_bounded_whatever_the_turn_numbers(spark, monkeypatch):
+    monkeypatch.setattr(chat_snapshots, "BLOCK_TURNS", 4)
+    numbers = [None] * 30 + [-7] * 9 + [-3, -2, 0] + [5] * 21 + list(range(6, 20))
+    rows = [(conv, turn, "user", f"{conv} says {i}.", "") for conv in (None, 1, 2) for i, turn in enumerate(numbers)]
+    parts = defaultdict(dict)
+    for r in collapse_and_render(spark.createDataFrame(rows + rows[:50], SCHEMA)).collect():
+        parts[r.conv_id][r.part] = [int(i) for i in re.findall(r"says (\d+)\.", r.text)]
+        assert r.turns == len(parts[r.conv_id][r.part])
+    assert set(parts) == {None, 1, 2}
+    for found in parts.values():
+        assert sorted(found) == list(range(20)) and [len(found[p]) for p in range(20)] == [4] * 19 + [1]
+        said = [i for p in range(20) for i in found[p]]
+        assert sorted(said) == list(range(len(numbers)))
+        assert [numbers[i] for i in said] == numbers
+
+
+def test_turns_below_zero_and_without_number_tell_conversations_apart(spark):
+    rows = [(1, None, "user", "hi", ""), (1, -5, "user", "yes", ""), (2, None, "user", "hi", ""), (2, -5, "user", "no", "")]
+    log = spark.createDataFrame([*rows, (3, None, "user", "hi", "")], SCHEMA)
+    assert {r.conv_id: r.copies for r in maximal_conversations(log).collect()} == {1: 1, 2: 1}
