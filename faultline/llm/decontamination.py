@@ -6,11 +6,15 @@ come from spaced seeds: each mask keeps some word positions of a window and igno
 others, and the hashes of the kept words are joined between benchmark and documents.
 Whichever positions are replaced, one of the masks sees only unchanged words.  Every hit
 is then verified word by word along its alignment, so hash collisions do no harm.
+
+Items shorter than a window must occur whole, with at most one word replaced.  The shortest
+are ordinary phrases, which show a leak only where they are a whole line or text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,9 +28,13 @@ WINDOW = 13
 SUBSTITUTIONS = 2
 #: Word positions that each mask keeps.
 MASKS = ((0, 1, 2, 4, 5, 6, 7), (0, 1, 2, 3, 5, 8, 9), (0, 3, 6, 7, 9, 10, 11))
-#: Items shorter than ``WINDOW`` must occur whole and unchanged; shorter than this they
-#: are too common as ordinary phrases to show a leak, and are not searched.
+#: Items shorter than ``WINDOW`` must occur whole, with this many words replaced at most.
+SHORT_SUBSTITUTIONS = 1
+#: Items shorter than this must be a whole line or text, unchanged.
 SHORTEST = 5
+#: Masks for short items, and the words of the item that they may start at.  Together they
+#: leave out each of the first ``SHORTEST`` words once.
+SHORT_MASKS = {(0, 1, 2, 3): (0, 1), (0, 2, 3, 4): (0,), (0, 1, 3, 4): (0,), (0, 1, 2, 4): (0,)}
 #: Benchmark words held in memory at once; a larger benchmark is searched in blocks.
 BLOCK_WORDS = 1_000_000
 
@@ -60,7 +68,11 @@ class SeedIndex:
         self.items = [item for item, _ in items]
         self.vocabulary: dict[str, int] = {}
         numbers, self.starts = [0] * WINDOW, []
-        for _, text in items:
+        #: Items that must be a whole line or text, by their words.
+        self.phrases: dict[tuple[str, ...], list[int]] = defaultdict(list)
+        for item, (_, text) in enumerate(items):
+            if len(text) < SHORTEST:
+                self.phrases[tuple(text)].append(item)
             self.starts.append(len(numbers))
             numbers += [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in text]
             numbers += [0] * WINDOW
@@ -68,14 +80,39 @@ class SeedIndex:
         self.starts = np.array(self.starts)
         self.stream = np.array(numbers, np.int32)
         self.tables = []
-        short = self.lengths < WINDOW
-        for mask in (*MASKS, tuple(range(SHORTEST))):
+        long = self.lengths >= WINDOW
+        short = ~long & (self.lengths >= SHORTEST)
+        for mask in (*MASKS, *SHORT_MASKS):
             at, hashes = _seeds(self.stream, mask)
             item = np.searchsorted(self.starts, at, "right") - 1
-            wanted = short[item] & (at == self.starts[item]) if len(mask) == SHORTEST else ~short[item]
+            if mask in SHORT_MASKS:
+                wanted = short[item] & np.isin(at - self.starts[item], SHORT_MASKS[mask])
+            else:
+                wanted = long[item]
             at, hashes = at[wanted], hashes[wanted]
             order = np.argsort(hashes, kind="stable")
-            self.tables.append((mask, hashes[order], at[order]))
+            if len(at):
+                self.tables.append((mask, hashes[order], at[order]))
+
+    def _whole_phrases(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """``item number, first word, words`` of the shortest items that are a line or all of a text."""
+        first = 0
+        for line in text.lower().splitlines():
+            found = _WORD.findall(line)
+            for item in self.phrases.get(tuple(found), ()) if len(found) < SHORTEST else ():
+                yield item, first, len(found)
+            first += len(found)
+        if first < SHORTEST:
+            for item in self.phrases.get(tuple(words(text)), ()):
+                yield item, 0, first
+
+    def _short_matches(self, hits: np.ndarray, stream: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The hits without those of short items that too many words differ from."""
+        text, item, shift = hits.T
+        a, b, same = begins[text] + shift, self.starts[item], np.zeros(len(hits), np.int64)
+        for k in range(WINDOW - 1):
+            same += (stream[a + k] == self.stream[b + k]) & (self.stream[b + k] > 0)
+        return hits[same >= self.lengths[item] - SHORT_SUBSTITUTIONS]
 
     def overlaps(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int]]:
         """``text number, item number, first word, words`` of the longest overlap of each pair."""
@@ -87,7 +124,7 @@ class SeedIndex:
             numbers += [known(word, 0) for word in found]
             numbers += [0] * WINDOW
         stream, begins = np.array(numbers, np.int32), np.array(starts)
-        hits = []
+        hits = [np.empty((0, 3), np.int64)]
         for mask, table, places in self.tables:
             at, hashes = _seeds(stream, mask)
             low, high = (np.searchsorted(table, hashes, side) for side in ("left", "right"))
@@ -98,7 +135,8 @@ class SeedIndex:
             item = np.searchsorted(self.starts, place, "right") - 1
             # Where the item's first word would stand, counted from the text's first word.
             shift = np.repeat(at - begins[text], count) - (place - self.starts[item])
-            hits.append(np.stack([np.repeat(text, count), item, shift], 1))
+            found = np.stack([np.repeat(text, count), item, shift], 1)
+            hits.append(self._short_matches(found, stream, begins) if mask in SHORT_MASKS else found)
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for text, item, shift in np.unique(np.concatenate(hits), axis=0).tolist():
             first = max(0, shift)
@@ -106,7 +144,7 @@ class SeedIndex:
             a, b = starts[text] + first, int(self.starts[item]) + first - shift
             same = (stream[a : a + size] == self.stream[b : b + size]) & (self.stream[b : b + size] > 0)
             window = min(WINDOW, int(self.lengths[item]))
-            allowed = SUBSTITUTIONS if window == WINDOW else 0
+            allowed = SUBSTITUTIONS if window == WINDOW else SHORT_SUBSTITUTIONS
             if size < window:
                 continue
             total = np.concatenate([[0], np.cumsum(same)])
@@ -118,6 +156,9 @@ class SeedIndex:
                 number = int((np.cumsum(covered) > 0).sum())
                 if number > best.get((text, item), (0, 0))[1]:
                     best[text, item] = (first + int(good[0]), number)
+        for number, text in enumerate(texts if self.phrases else ()):
+            for item, first, size in self._whole_phrases(text or ""):
+                best.setdefault((number, item), (first, size))
         for (text, item), (first, number) in best.items():
             yield text, item, first, number
 
@@ -127,7 +168,7 @@ def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[object, lis
     block, size = [], 0
     for item, text in benchmark.select("item_id", "text").toLocalIterator():
         found = words(text)
-        if len(found) < SHORTEST:
+        if not found:
             continue
         if block and size + len(found) > limit:
             yield block

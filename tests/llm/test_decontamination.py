@@ -22,7 +22,9 @@ def brute_force(documents, items):
         one = words(text)
         for item, other in items:
             two = words(other)
-            size, allowed = min(WINDOW, len(two)), SUBSTITUTIONS if len(two) >= WINDOW else 0
+            size, allowed = min(WINDOW, len(two)), SUBSTITUTIONS if len(two) >= WINDOW else 1
+            if 0 < len(two) < 5 and two in [one, *map(words, (text or "").splitlines())]:
+                found.add((doc, item))
             for i in range(len(one) - size + 1):
                 for j in range(len(two) - size + 1):
                     if len(two) >= 5 and sum(a != b for a, b in zip(one[i : i + size], two[j : j + size])) <= allowed:
@@ -58,3 +60,22 @@ def test_where_and_how_long(spark):
     assert [r[:] for r in rows] == [(7, 3, 2, 20, 20)]
     assert benchmark_overlaps(documents, spark.createDataFrame([], ITEMS)).count() == 0
     assert benchmark_overlaps(documents.limit(0), spark.createDataFrame([(3, item)], ITEMS)).count() == 0
+
+
+def test_short_items_with_one_word_replaced_and_whole_lines(spark):
+    items = [(1, "Which river flows through Vienna?"), (2, "Name the capital"), (3, "one two three four five six seven eight nine ten eleven twelve")]
+    texts = ["so which river flows through Vienna now", "now name the capital of it", "Before.\nName the capital!\nAfter.", "name\nthe capital", "which river flows"]
+    expected = {(0, 1, 1, 5), (2, 2, 1, 3), (3, 2, 0, 3)}
+    for item, text in (items[0], items[2]):
+        size = len(words(text))
+        for at in range(size):
+            changed = words(text)
+            changed[at] = "other"
+            expected.add((len(texts), item, 1, size))
+            texts.append("x " + " ".join(changed))
+            changed[at - 1] = "other"
+            texts.append(" ".join(changed))
+        texts.append(" ".join(words(text)[1:]))
+    documents = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], DOCUMENTS)
+    rows = benchmark_overlaps(documents, spark.createDataFrame(items, ITEMS)).collect()
+    assert {r[:4] for r in rows} == expected and len(rows) == len(expected)
