@@ -53,6 +53,31 @@ def first_char(text: Column) -> Column:
     return F.regexp_extract(text, r"^\s*(\S)", 1)
 
 
+# A noncharacter, which text meant for exchange never holds.
+_NUMBER_MARK = "\ufdd0"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE+-])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?![0-9.eE+-]|\s*+:)"
+_NEXT_NUMBER = rf'(?s)\G((?:[^"0-9-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})'
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text in which numbers that a parser would respell are marked strings.
+
+    Spark reads ``1.50`` as ``1.5`` and cuts long numbers when it captures them as text.  Strings
+    are kept as written, so such numbers pass through a parse as strings; :func:`spelled`
+    turns what comes out back.  Integers of up to 18 digits stay numbers.  Text that is no
+    JSON stays invalid.
+    """
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def spelled(text: Column) -> Column:
+    """Text captured from :func:`mark_numbers` output, with its numbers as first written."""
+    nested = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(text.contains(_NUMBER_MARK), F.replace(nested, F.lit(_NUMBER_MARK), F.lit(""))).otherwise(text)
+
+
 def object_elements(text: Column) -> Column:
     """JSON texts of the object elements of a top-level array, in order; null if it is malformed.
 
@@ -80,19 +105,23 @@ def text_map(json_text: Column) -> Column:
 
     Keys keep their spelling (``Accept`` and ``accept`` stay apart); string values
     come as-is, numbers and literals as their JSON text, nested values as compact JSON.
-    Decimals arrive here in their shortest form, as Spark's JSON reader writes them.
+    Numbers keep all their digits if the text comes from :func:`mark_numbers`.
     """
-    parsed = F.from_json(json_text, TEXT_MAP)
-    typed = F.from_json(json_text, "map<string,variant>")
+    both = F.struct(
+        F.from_json(json_text, TEXT_MAP).alias("texts"), F.from_json(json_text, "map<string,variant>").alias("typed")
+    )
+
+    def values(maps: Column) -> Column:
+        def value(key: Column, text: Column) -> Column:
+            # A text may look like a nested value; then its type decides.
+            kind = F.schema_of_variant(F.try_element_at(maps["typed"], key))
+            nested = F.substring(text, 1, 1).isin("{", "[") & F.coalesce(kind != "STRING", F.lit(True))
+            return F.when(nested, nested_text(text)).otherwise(spelled(text))
 
-    def value(key: Column, text: Column) -> Column:
-        # A text may look like a nested value; then its type decides.
-        kind = F.schema_of_variant(F.try_element_at(typed, key))
-        nested = F.substring(text, 1, 1).isin("{", "[") & F.coalesce(kind != "STRING", F.lit(True))
-        return F.when(nested, nested_text(text)).otherwise(text)
+        return F.transform_values(maps["texts"], value)
 
-    nested = F.transform_values(parsed, value)
-    return F.when(first_char(json_text) == "{", nested)
+    # Bound to a variable, the two parses run once for all values.
+    return F.when(first_char(json_text) == "{", F.get(F.transform(F.array(both), values), 0))
 
 
 # Spark writes characters outside the Basic Multilingual Plane (emoji) as
@@ -116,8 +145,8 @@ def unescape_surrogates(text: Column) -> Column:
 
 
 def nested_text(json_text: Column) -> Column:
-    """A nested value captured as JSON text, with characters written as themselves."""
-    return unescape_surrogates(json_text)
+    """A nested value captured as JSON text, with characters and numbers written as themselves."""
+    return spelled(unescape_surrogates(json_text))
 
 
 def parse_object(text: Column, schema) -> Column:

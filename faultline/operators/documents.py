@@ -55,6 +55,7 @@ def parse_files(
     content: str = "content",
     keep: tuple[str, ...] = (),
     parse_partitions: int | None = None,
+    exact_numbers: bool = False,
 ) -> DataFrame:
     """One row per file: ``file_path``, ``kind`` and ``docs`` (array of ``schema`` structs).
 
@@ -64,6 +65,9 @@ def parse_files(
     Without a schema ``docs`` holds each document's JSON text; a file's single object keeps its
     text exactly.
 
+    With ``exact_numbers``, numbers that land in text fields keep all their digits; they are
+    marked, and every text field read must go through :func:`faultline.functions.json.spelled`.
+
     Files are parsed where they are read; ``parse_partitions`` spreads them over so many
     partitions first, which helps when a large table is stored in a few row groups.
     """
@@ -71,6 +75,9 @@ def parse_files(
         files = files.repartition(parse_partitions, path)
     text = F.col(content)
     head = J.first_char(text)
+    marked = J.mark_numbers(text)
+    if exact_numbers:
+        text = marked
     if schema is None:
         whole = F.when(J.is_single_json_value(text), F.array(text, F.lit("{}")))
         kind_of_docs = ArrayType(StringType())
@@ -82,7 +89,7 @@ def parse_files(
         *keep,
         head.alias("_head"),
         F.when(head == "{", whole).alias("_obj"),
-        F.when(head == "[", J.object_elements(text)).alias("_arr"),
+        F.when(head == "[", J.object_elements(marked if schema is None else text)).alias("_arr"),
         F.when((head != "{") & (head != "[") & (head != ""), J.is_single_json_value(text)).alias("_scalar"),
     )
     head = F.col("_head")
@@ -97,7 +104,7 @@ def parse_files(
     )
     docs = (
         F.when(obj.isNotNull(), F.slice(obj, 1, 1))
-        .when(arr.isNotNull(), arr if schema is None else F.transform(arr, lambda e: F.from_json(e, schema, J.STRICT)))
+        .when(arr.isNotNull(), F.transform(arr, J.spelled if schema is None else lambda e: F.from_json(e, schema, J.STRICT)))
         .otherwise(F.array().cast(kind_of_docs))
     )
     # The parse ends in a generator: predicates and projections on kind/docs
@@ -126,11 +133,16 @@ def documents(
     *,
     json_only: bool = True,
     keep: tuple[str, ...] = (),
+    parse_partitions: int | None = None,
+    exact_numbers: bool = False,
 ) -> DataFrame:
-    """Error documents of a files frame, one row each, with their source file."""
+    """Error documents of a files frame, one row each, with their source file.
+
+    For the other options see :func:`parse_files`.
+    """
     if json_only:
         files = json_files(files)
-    return explode_documents(parse_files(files, schema, keep=keep), keep=keep)
+    return explode_documents(parse_files(files, schema, keep=keep, parse_partitions=parse_partitions, exact_numbers=exact_numbers), keep=keep)
 
 
 def quarantine_reason(kind: Column, occurred_on: Column | None) -> Column:
@@ -150,7 +162,9 @@ def quarantine_reason(kind: Column, occurred_on: Column | None) -> Column:
     return reason
 
 
-def classify_files(files: DataFrame, schema: StructType, *, check_timestamp: bool = True) -> DataFrame:
+def classify_files(
+    files: DataFrame, schema: StructType, *, check_timestamp: bool = True, exact_numbers: bool = False
+) -> DataFrame:
     """Parsed files with a ``reason`` column (null for good files).
 
     With ``check_timestamp`` the object's OccurredOn is validated as well, and the
@@ -158,7 +172,7 @@ def classify_files(files: DataFrame, schema: StructType, *, check_timestamp: boo
     """
     if check_timestamp:
         schema = _with_occurred_on(schema)
-    parsed = parse_files(json_files(files), schema)
+    parsed = parse_files(json_files(files), schema, exact_numbers=exact_numbers)
     occurred = F.get(F.col("docs"), 0).getField("OccurredOn") if check_timestamp else None
     occurred = F.when(F.col("kind") == J.OBJECT, occurred) if occurred is not None else None
     return parsed.withColumn("reason", quarantine_reason(F.col("kind"), occurred))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, VariantType
 
+from faultline.functions.json import spelled
 from faultline.functions.timestamps import instant_micros, local_date, utc_instant
 from faultline.operators import entities as E
 from faultline.operators.documents import explode_documents, json_files, parse_files, quarantine_reason
@@ -170,8 +171,7 @@ def error_documents_staged(
 ) -> DataFrame:
     """Stage whole error documents as JSON text, batch by batch, for jobs that come later.
 
-    An interrupted run keeps its finished batches.  In files that hold an array, decimals
-    are written in their shortest form.
+    An interrupted run keeps its finished batches.
     """
     staging = staging or scratch_path(spark, "documents-staged")
     files = error_files(spark, root)
@@ -195,7 +195,7 @@ def _clean(field: str) -> Column:
     """Text or number of a field without surrounding spaces; null if nothing is left."""
     value = F.col(f"doc.{field}")
     plain = F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE|FLOAT)")
-    return F.nullif(F.trim(F.when(plain, value.cast("string"))), F.lit(""))
+    return F.nullif(F.trim(spelled(F.when(plain, value.cast("string")))), F.lit(""))
 
 
 def error_silver_table(
@@ -209,7 +209,7 @@ def error_silver_table(
     path = path or scratch_path(spark, "silver-errors")
     files = json_files(error_files(spark, root)).select("file_path", "content")
     firsts = files.groupBy(F.sha2("content", 256).alias("digest")).agg(F.min("file_path").alias("file_path"))
-    parsed = persist_parsed(parse_files(files.join(firsts.select("file_path"), "file_path", "left_semi"), SILVER_FIELDS))
+    parsed = persist_parsed(parse_files(files.join(firsts.select("file_path"), "file_path", "left_semi"), SILVER_FIELDS, exact_numbers=True))
     try:
         reason = F.when(F.col("kind") != "array", quarantine_reason(F.col("kind"), None))
         replace_staged(parsed.select("file_path", reason.alias("reason")).where("reason is not null"), quarantine_of(path))

@@ -13,7 +13,6 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
-    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -48,7 +47,7 @@ ERROR_DOCUMENT = StructType(
         StructField("Error", ERROR),
         StructField("MachineName", StringType()),
         StructField("Request", REQUEST),
-        StructField("Environment", StructType([StructField("UtcOffset", DoubleType())])),
+        StructField("Environment", StructType(_strings("UtcOffset"))),
         StructField("Client", StructType(_strings("Name", "Version", "ClientUrl"))),
         StructField("Version", StringType()),
         StructField("Tags", StringType()),

@@ -59,7 +59,7 @@ def stream_quarantine(
     """Route arriving files into typed good documents and quarantined files (with reasons)."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_files(batch, prune(ERROR_DOCUMENT, TYPED_FIELDS)).persist()
+        classified = classify_files(batch, prune(ERROR_DOCUMENT, TYPED_FIELDS), exact_numbers=True).persist()
         try:
             docs = explode_documents(classified.where(F.col("reason").isNull()))
             write_batch(typed_documents(docs), good, batch_id)
