@@ -178,7 +178,7 @@ def error_documents_staged(
     ingest(
         files, file_manifest(files, batch_size), staging, quarantine_of(staging),
         attribute=None, batches_per_commit=1, format=format, compression=compression,
-    )
+    )
     return read_staged(spark, staging, format).select("source_file", "doc_index", (F.col("batch_no") + 1).alias("batch"), "document")
 
 

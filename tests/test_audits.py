@@ -101,7 +101,7 @@ def test_silver_rows(spark, root):
             expected[source, at] = (
                 day(M.as_text(M.get(doc, "OccurredOn"))), clean(doc, "Error.ClassName"), clean(doc, "Error.Message"),
                 ip if ip not in ("", "unknown") else None, code and code.upper(), name and name.lower(),
-            )
+            )
     rows = audits.error_silver_table(spark, root, table="silver.errors_test").collect()
     got = {(r.source_file, r.doc_index): (r.incident_date, r.error_class, r.error_message, r.ip_address, r.account_code, r.table_name) for r in rows}
     assert got == expected and len(rows) == len(expected)
