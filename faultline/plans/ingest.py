@@ -2,7 +2,7 @@
 
 Files are read in batches of ``batch_size`` in path order; every staged row carries its
 ``batch_no``.  A commit takes one batch or more, so an interrupted run keeps its finished
-batches and the next one stages the rest.  Staged rows carry ``staged_at``, the run's start
+batches and the next one stages the rest; however many there are, the files are scanned once.  Staged rows carry ``staged_at``, the run's start
 time, which identifies the rows a run appended.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import manifest as M
-from faultline.operators.documents import json_files
 from faultline.operators.staging import (
     DEFAULT_ALIAS,
     DEFAULT_ATTRIBUTE,
@@ -35,10 +34,8 @@ def run_timestamp() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-#: Listings of up to this many files are sent to every task, so that other files are dropped
-#: before they are parsed; longer ones are joined after the parse.
-BROADCAST_FILES = 500_000
 QUARANTINE = "file_path string, reason string, batch_no long, staged_at timestamp"
+REPORT = "batch_no long, files long, rows long, quarantined long, staged_at timestamp"
 
 
 def quarantine_of(staging: str) -> str:
@@ -46,16 +43,23 @@ def quarantine_of(staging: str) -> str:
     return f"{staging.rstrip('/')}_quarantine"
 
 
-def _selected(files: DataFrame, chosen: DataFrame, attribute: str | None) -> DataFrame:
-    """Parse the chosen files only; ``chosen`` is materialised."""
-    low, high, number = chosen.agg(F.min("file_path"), F.max("file_path"), F.count("*")).first()
-    if not number:
-        files = files.where(F.lit(False))
-    bodies = json_files(files.where(F.col("file_path").between(low, high))).select("file_path", "content")
-    if number <= BROADCAST_FILES:
-        bodies = bodies.join(F.broadcast(chosen), "file_path")
-        return parse_for_staging(bodies, attribute, keep=("ordinal", "batch_no"))
-    return parse_for_staging(bodies, attribute).join(chosen, "file_path")
+def _chosen(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """``file_path, content, ordinal, batch_no`` of the listed files; ``listed`` is materialised.
+
+    The range of paths reaches the scan, which skips row groups outside of it.
+    """
+    low, high = listed.agg(F.min("file_path"), F.max("file_path")).first()
+    inside = F.col("file_path").between(low, high) if low is not None else F.lit(False)
+    return files.where(inside).select("file_path", "content").join(listed, "file_path")
+
+
+def _by_commit(chosen: DataFrame, partitions: int | None) -> DataFrame:
+    """Copy files in one pass to a folder per commit, so that each commit reads only its own."""
+    if partitions:
+        chosen = chosen.repartitionByRange(partitions, "ordinal")
+    folder = scratch_path(chosen.sparkSession, "files-by-commit")
+    chosen.write.partitionBy("commit_no").parquet(folder)
+    return chosen.sparkSession.read.parquet(folder)
 
 
 def ingest(
@@ -72,6 +76,7 @@ def ingest(
     report: str | None = None,
     format: str = "parquet",
     compression: str = "snappy",
+    parse_partitions: int | None = None,
 ) -> DataFrame:
     """Stage the documents of the files listed in ``manifest``.
 
@@ -83,30 +88,34 @@ def ingest(
     reason, each once however often it is met.  Returns one report row per batch
     (files, rows, quarantined), also appended to ``report`` when given.
 
-    With ``batches_per_commit`` so many batches are read, parsed and appended at a
-    time, and an interrupted run keeps what it finished; without it all files are one
-    commit.  File bodies never cross a shuffle.
+    With ``batches_per_commit`` so many batches are parsed and appended at a time, and an
+    interrupted run keeps what it finished; without it all files are one commit.  For several
+    commits the files are first copied to a folder for each, so their number does not change
+    how often ``files`` is scanned.  ``parse_partitions`` spreads files over so many tasks,
+    which helps when they are stored in few row groups.
     """
     spark = files.sparkSession
     stamp = F.lit(staged_at or run_timestamp()).cast("timestamp")
     alias = alias if attribute else "document"
+    report = report or scratch_path(spark, "ingest-report")
     # The chosen listing is narrow; materialising it once keeps its ordinals
     # fixed and cuts the lineage back to the listing.
-    listed = cut_lineage(manifest.select(F.col("path").alias("file_path"), "ordinal", "batch_no"))
-    spans: list[tuple[int, int] | None] = [None]
-    if batches_per_commit:
-        first, last = listed.agg(F.min("batch_no"), F.max("batch_no")).first()
-        if first is not None:
-            spans = [(b, b + batches_per_commit - 1) for b in range(first, last + 1, batches_per_commit)]
-    reports = None
-    for span in spans:
-        chosen = listed if span is None else listed.where(F.col("batch_no").between(*span))
-        parsed = persist_parsed(_selected(files, chosen, attribute))
+    commit = F.floor(F.col("batch_no") / batches_per_commit) if batches_per_commit else F.lit(0)
+    listed = manifest.select(F.col("path").alias("file_path"), "ordinal", "batch_no", commit.cast("long").alias("commit_no"))
+    listed = cut_lineage(listed)
+    commits = sorted(r[0] for r in listed.select("commit_no").distinct().collect()) or [0]
+    chosen = _chosen(files, listed)
+    if len(commits) > 1:
+        chosen, parse_partitions = _by_commit(chosen, parse_partitions), None
+    for number in commits:
+        bodies = chosen.where(F.col("commit_no") == number)
+        parsed = parse_for_staging(bodies, attribute, keep=("ordinal", "batch_no"), parse_partitions=parse_partitions)
+        parsed = persist_parsed(parsed)
         try:
             bad = quarantine_rows(parsed, keep=("batch_no",)).withColumn("staged_at", stamp)
             rows = staging_rows(parsed, attribute, alias, keep=("ordinal", "batch_no"))
             rows = rows.select("source_file", "doc_index", alias, "batch_no", stamp.alias("staged_at"), "ordinal")
-            if replace and span == spans[0]:
+            if replace and number == commits[0]:
                 replace_staged(bad, quarantine)
                 replace_staged(rows, staging, format, compression)
             else:
@@ -118,18 +127,15 @@ def ingest(
                 F.sum(F.size("docs")).cast("long").alias("rows"),
                 F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
             )
-            per_batch = cut_lineage(per_batch.withColumn("staged_at", stamp))
+            append_staged(per_batch.withColumn("staged_at", stamp), report)
         finally:
             parsed.unpersist()
-        if report is not None:
-            append_staged(per_batch, report)
-        reports = per_batch if reports is None else reports.unionByName(per_batch)
-    return reports
+    return read_written(spark, report, REPORT).where(F.col("staged_at") == stamp)
 
 
-def rows_of_run(spark: SparkSession, staging: str, staged_at: dt.datetime) -> DataFrame:
+def rows_of_run(spark: SparkSession, staging: str, staged_at: dt.datetime, format: str = "parquet") -> DataFrame:
     """The staging rows appended by the run that started at ``staged_at``."""
-    return read_staged(spark, staging).where(F.col("staged_at") == F.lit(staged_at).cast("timestamp"))
+    return read_staged(spark, staging, format).where(F.col("staged_at") == F.lit(staged_at).cast("timestamp"))
 
 
 def seed_staging(spark: SparkSession, root: str, staging: str) -> None:
@@ -167,6 +173,9 @@ def error_batch_ingest(
     max_batches: int | None = None,
     staging: str | None = None,
     batches_per_commit: int | None = 1,
+    format: str = "parquet",
+    compression: str = "snappy",
+    parse_partitions: int | None = None,
 ) -> DataFrame:
     """Stage every listed file's documents in path-ordered batches; returns the staged rows."""
     base = scratch_path(spark, "batch-ingest")
@@ -184,8 +193,11 @@ def error_batch_ingest(
         staged_at=started,
         batches_per_commit=batches_per_commit,
         report=f"{base}/reports",
+        format=format,
+        compression=compression,
+        parse_partitions=parse_partitions,
     )
-    return rows_of_run(spark, staging, started).select("source_file", DEFAULT_ALIAS, "batch_no")
+    return rows_of_run(spark, staging, started, format).select("source_file", DEFAULT_ALIAS, "batch_no")
 
 
 def error_ingest_from_position(

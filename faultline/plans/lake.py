@@ -64,9 +64,10 @@ def prepare_zones(spark: SparkSession, location: str) -> None:
 
 
 def stage_bronze(spark: SparkSession, files: DataFrame, location: str, batch_size: int = 5000) -> DataFrame:
-    """Bronze: the documents of every listed file, replaced per run, registered as a table."""
+    """Bronze: the documents of every listed file, replaced per run in batches, registered as a table."""
     path = f"{location}/bronze/error_staging"
-    ingest(files, file_manifest(files, batch_size), path, f"{location}/bronze/quarantine", replace=True)
+    quarantine = f"{location}/bronze/quarantine"
+    ingest(files, file_manifest(files, batch_size), path, quarantine, replace=True, batches_per_commit=1)
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(BRONZE_TABLE)}")
     spark.sql(f"CREATE TABLE {quote_name(BRONZE_TABLE)} USING parquet OPTIONS (mergeSchema 'true') LOCATION '{path}'")
     return spark.table(BRONZE_TABLE)
