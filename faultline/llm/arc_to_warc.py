@@ -160,14 +160,17 @@ def arc_records(archives: DataFrame) -> DataFrame:
     return _map_files(archives, PARSED, parse_arc, (6, 7))
 
 
-def payload_digests(archives: DataFrame) -> DataFrame:
-    """What tells equal payloads apart, without the payloads themselves."""
+def payload_digests(archives: DataFrame, order_header: str | None = None) -> DataFrame:
+    """What tells equal payloads apart and puts them in order, without the payloads themselves."""
+    number = re.compile(rb"(?im)^%s:\s*(-?[0-9]+)" % re.escape((order_header or "").encode()))
 
     def read(path: str, content: bytes) -> Iterator[tuple]:
-        for record_id, kind, _, _, date, _, _, _, digest, _ in parse_arc(path, content):
-            yield record_id, kind, date, digest
+        for record_id, kind, _, _, date, _, head, _, digest, _ in parse_arc(path, content):
+            place = number.search(head) if order_header else None
+            yield record_id, kind, int(place[1]) if place else None, date, digest
 
-    return _map_files(archives, "record_id string, record_type string, date string, digest string", read, ())
+    schema = "record_id string, record_type string, place bigint, date string, digest string"
+    return _map_files(archives, schema, read, ())
 
 
 def warc_record(row: dict) -> bytes:
@@ -191,18 +194,19 @@ def warc_record(row: dict) -> bytes:
     return ("WARC/1.1\r\n" + "".join(lines) + "\r\n").encode() + block
 
 
-def write_warc(archives: DataFrame, path: str) -> None:
+def write_warc(archives: DataFrame, path: str, order_header: str | None = None) -> None:
     """Convert ARC files to gzipped WARC files in the new folder ``path``.
 
     Of responses with equal payloads the latest stays whole; the others keep their HTTP head
-    and refer to it.  The table of repeated payloads is written first, so that the planner
+    and refer to it.  The latest has the highest number in the HTTP header ``order_header``, if
+    one is named, then the last date.  The table of repeated payloads is written first, so that the planner
     knows its size when it chooses how to join it.
     """
     records = arc_records(archives)
-    latest = F.max(F.struct("date", "record_id"))
+    latest = F.max(F.struct("place", "date", "record_id"))
     repeated = scratch_path(archives.sparkSession, "payloads")
     (
-        payload_digests(archives)
+        payload_digests(archives, order_header)
         .where("record_type = 'response'")
         .groupBy("digest")
         .agg(latest.alias("latest"), F.count("*").alias("copies"))

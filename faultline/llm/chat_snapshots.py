@@ -126,13 +126,15 @@ def render(conversations: DataFrame, kept: DataFrame | None = None) -> DataFrame
     Conversations of up to ``BLOCK_TURNS`` turns have one part; the texts of longer ones
     are continued in further parts.  Turns with the same number, or none, are turns of their
     own if they differ; which of them come in an earlier part is up to their hashes.  Markers
-    that occur inside a turn's own text are broken up with a space, so that no text can pose
-    as a turn.  A null text is an empty turn, a null role is ``user``.  With ``kept``, only
+    that occur inside a turn's own text or role are broken up with a space, and line breaks in
+    a role are spaces, so that neither can pose as a turn.  An empty table gives no rows, other
+    columns are ignored.  A null text is an empty turn, a null role is ``user``.  With ``kept``, only
     conversations whose id is in its column ``kept_id`` are rendered.
     """
     before, after = TURN_START.split("{role}")
     content = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
-    turn = F.concat(F.lit(before), F.coalesce("role", F.lit("user")), F.lit(after), content, F.lit(TURN_END))
+    role = F.replace(F.translate(F.coalesce("role", F.lit("user")), "\r\n", "  "), F.lit("<|"), F.lit("< |"))
+    turn = F.concat(F.lit(before), role, F.lit(after), content, F.lit(TURN_END))
     said = conversations.select("conv_id", "turn", turn.alias("said"))
     said = said.select("*", *_hashes("conv_id", "turn", "said"))
     rows = said.select("conv_id", "turn", "one", "two").distinct()

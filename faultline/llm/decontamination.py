@@ -37,6 +37,8 @@ SHORTEST = 5
 SHORT_MASKS = {(0, 1, 2, 3): (0, 1), (0, 2, 3, 4): (0,), (0, 1, 3, 4): (0,), (0, 1, 2, 4): (0,)}
 #: Benchmark words held in memory at once; a larger benchmark is searched in blocks.
 BLOCK_WORDS = 1_000_000
+#: Pairs of equal seeds that are looked at together.
+SLICE = 500_000
 
 _WORD = re.compile(r"\w+")
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, k, 2**64) for k in range(1, WINDOW + 1)], np.uint64)
@@ -61,6 +63,42 @@ def _seeds(ids: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarr
     return at, hashes
 
 
+class _Groups:
+    """Windows of equal hash in one text or item: how many there are, the first and the last."""
+
+    def __init__(self, at: np.ndarray, hashes: np.ndarray, begins: np.ndarray):
+        owner = np.searchsorted(begins, at, "right") - 1
+        order = np.lexsort((at, owner, hashes))
+        self.at, hashes, owner = at[order], hashes[order], owner[order]
+        new = np.r_[len(at) > 0, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])]
+        self.start = np.flatnonzero(new)
+        self.count = np.diff(np.r_[self.start, len(at)])
+        self.hashes, self.owner = hashes[self.start], owner[self.start]
+        self.at -= begins[owner]
+        self.first, self.last = self.at[self.start], self.at[self.start + self.count - 1]
+
+
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts`` rows each: the number of the original row, and the place among its copies."""
+    row = np.repeat(np.arange(len(counts)), counts)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _slices(rows: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """``rows`` in parts whose ``sizes`` add up to about ``SLICE``."""
+    return np.split(rows, np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE)) + 1)
+
+
+def _distinct(hits: np.ndarray) -> np.ndarray:
+    """Distinct rows, in order; sorting plain numbers is much faster than sorting rows."""
+    if not len(hits):
+        return hits
+    least = hits.min(0)
+    _, item, shift = (hits.max(0) - least + 1).tolist()
+    code = np.unique(((hits[:, 0] - least[0]) * item + hits[:, 1] - least[1]) * shift + hits[:, 2] - least[2])
+    return np.stack([code // shift // item, code // shift % item, code % shift], 1) + least
+
+
 class SeedIndex:
     """Seeds of some benchmark items; texts are streams of word numbers, 0 for unknown."""
 
@@ -89,10 +127,8 @@ class SeedIndex:
                 wanted = short[item] & np.isin(at - self.starts[item], SHORT_MASKS[mask])
             else:
                 wanted = long[item]
-            at, hashes = at[wanted], hashes[wanted]
-            order = np.argsort(hashes, kind="stable")
-            if len(at):
-                self.tables.append((mask, hashes[order], at[order]))
+            if wanted.any():
+                self.tables.append((mask, _Groups(at[wanted], hashes[wanted], self.starts)))
 
     def _whole_phrases(self, text: str) -> Iterator[tuple[int, int, int]]:
         """``item number, first word, words`` of the shortest items that are a line or all of a text."""
@@ -114,6 +150,31 @@ class SeedIndex:
             same += (stream[a + k] == self.stream[b + k]) & (self.stream[b + k] > 0)
         return hits[same >= self.lengths[item] - SHORT_SUBSTITUTIONS]
 
+    def _alignments(self, own: _Groups, other: _Groups) -> Iterator[np.ndarray]:
+        """``text, item, shift`` of seeds that hash alike, in slices of bounded size.
+
+        ``shift`` is where the item's first word would stand, counted from the text's first word.
+        Repeated words can make more pairs of equal seeds than there are shifts; then all
+        shifts between the outermost are given, and the comparison of words decides.
+        """
+        low, high = (np.searchsorted(own.hashes, other.hashes, side) for side in ("left", "right"))
+        hit = np.flatnonzero(high > low)
+        for part in _slices(hit, (high - low)[hit]):
+            row, inner = _spread((high - low)[part])
+            a, b = part[row], low[part][row] + inner
+            pairs = other.count[a] * own.count[b]
+            lowest = other.first[a] - own.last[b]
+            shifts = other.last[a] - own.first[b] - lowest + 1
+            every = pairs > shifts
+            number = np.where(every, shifts, pairs)
+            for some in _slices(np.arange(len(a)), number):
+                row, inner = _spread(number[some])
+                row = some[row]
+                x, y = a[row], b[row]
+                i, j = np.divmod(np.where(every[row], 0, inner), own.count[y])
+                shift = other.at[other.start[x] + i] - own.at[own.start[y] + j]
+                yield np.stack([other.owner[x], own.owner[y], np.where(every[row], lowest[row] + inner, shift)], 1)
+
     def overlaps(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int]]:
         """``text number, item number, first word, words`` of the longest overlap of each pair."""
         known, numbers, starts, lengths = self.vocabulary.get, [0] * WINDOW, [], []
@@ -125,28 +186,20 @@ class SeedIndex:
             numbers += [0] * WINDOW
         stream, begins = np.array(numbers, np.int32), np.array(starts)
         hits = [np.empty((0, 3), np.int64)]
-        for mask, table, places in self.tables:
-            at, hashes = _seeds(stream, mask)
-            low, high = (np.searchsorted(table, hashes, side) for side in ("left", "right"))
-            at, low, count = at[high > low], low[high > low], (high - low)[high > low]
-            inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            place = places[np.repeat(low, count) + inner]
-            text = np.searchsorted(begins, at, "right") - 1
-            item = np.searchsorted(self.starts, place, "right") - 1
-            # Where the item's first word would stand, counted from the text's first word.
-            shift = np.repeat(at - begins[text], count) - (place - self.starts[item])
-            found = np.stack([np.repeat(text, count), item, shift], 1)
-            hits.append(self._short_matches(found, stream, begins) if mask in SHORT_MASKS else found)
+        for mask, groups in self.tables:
+            for found in self._alignments(groups, _Groups(*_seeds(stream, mask), begins)):
+                found = _distinct(found)
+                hits.append(self._short_matches(found, stream, begins) if mask in SHORT_MASKS else found)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, shift in np.unique(np.concatenate(hits), axis=0).tolist():
+        for text, item, shift in _distinct(np.concatenate(hits)).tolist():
             first = max(0, shift)
             size = min(lengths[text], shift + int(self.lengths[item])) - first
+            if size <= best.get((text, item), (0, min(WINDOW, int(self.lengths[item])) - 1))[1]:
+                continue
             a, b = starts[text] + first, int(self.starts[item]) + first - shift
             same = (stream[a : a + size] == self.stream[b : b + size]) & (self.stream[b : b + size] > 0)
             window = min(WINDOW, int(self.lengths[item]))
             allowed = SUBSTITUTIONS if window == WINDOW else SHORT_SUBSTITUTIONS
-            if size < window:
-                continue
             total = np.concatenate([[0], np.cumsum(same)])
             good = np.flatnonzero(total[window:] - total[:-window] >= window - allowed)
             if len(good):
@@ -188,7 +241,8 @@ def benchmark_overlaps(
     ``doc_id``, ``item_id``, ``first_word`` (0-based position of the overlap in the
     document), ``overlap_words`` and ``item_words``.  Null and empty texts overlap with
     nothing; repeated documents or items give repeated rows; an empty benchmark gives no
-    rows.  The benchmark is broadcast in blocks of bounded size, and each block is held
+    rows; other columns are ignored.  Of equally long overlaps of a pair one is returned; texts
+    of any length are searched whole.  The benchmark is broadcast in blocks of bounded size, and each block is held
     against all documents in one pass without a shuffle.
     """
     source = documents.select("doc_id", "text")

@@ -34,9 +34,22 @@ _DIGITS = re.compile(r"[0-9]+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"[\s:#.]{0,5}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Z0-9])")
+_IBAN = re.compile(r"[\s:#.]{0,5}([A-Z]{2})[0-9]{2}")
 _SECRET = re.compile(r"[\"']?\s?[:=]\s?[\"']?([^\s\"']{8,})")
-_LOGIN = re.compile(r"([^\s/:@]{1,256}:[^\s/@]{1,256})@")
+_LOGIN = re.compile(r"([^\s/:@]++:[^\s/@]++)@")
+
+#: Characters of an international account number by country.
+_IBAN_LENGTHS = """
+AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29
+ES24 FI18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20
+LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25
+QA29 RO24 RS22 SA24 SC31 SD18 SE24 SI19 SK24 SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20
+"""
+#: By country: the whole number, with single spaces anywhere.
+_ACCOUNTS = {
+    entry[:2]: re.compile(rf"[A-Z](?:\x20?[A-Z0-9]){{{int(entry[2:]) - 1}}}(?![A-Z0-9])")
+    for entry in _IBAN_LENGTHS.split()
+}
 
 Span = tuple[str, int, int]
 
@@ -108,8 +121,10 @@ class Finder:
                 else:
                     free["email"] = at + 1
             elif anchor == "iban":
-                if at >= free["iban"] and (m := _IBAN.match(text, last + 1)):
-                    add("iban", *m.span(1), _iban_holds(m[1]))
+                country = _IBAN.match(text, last + 1) if at >= free["iban"] else None
+                account = _ACCOUNTS.get(country[1]) if country else None
+                if account and (m := account.match(text, country.start(1))):
+                    add("iban", *m.span(), _iban_holds(m[0]))
             elif at >= free[anchor] and (m := (_SECRET if anchor == "secret" else _LOGIN).match(text, last + 1)):
                 add(anchor, *m.span(1), True)
         return [span for spans in found.values() for span in spans]
@@ -135,7 +150,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
     Columns ``doc_id``; ``n_email, n_ip, n_card, n_phone``; ``base_sha256``, a digest of
     the spans of these four kinds; ``spans``, the list of all; ``n_cued``, how many were
-    found by a cue.  Null and empty texts have none.
+    found by a cue.  Null and empty texts have none; texts of any length are read whole, an
+    empty table gives no rows, repeated rows are read each, other columns are ignored.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 

@@ -166,7 +166,7 @@ def _giant_pieces(documents: DataFrame, model_file: str, chunk: int) -> DataFram
                     piece = {
                         "row": row["row"], "doc_id": row["doc_id"], "part": part,
                         "text": text[low : stop + margin], "begin": at - low, "end": stop - low,
-                    }
+                    }
                     yield pa.RecordBatch.from_pylist([piece], pa.schema(list(zip(names, (pa.int64(), batch.schema.field("doc_id").type, pa.int32(), pa.string(), pa.int32(), pa.int32()), strict=True))))
 
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
@@ -216,7 +216,8 @@ def _giant_pieces(documents: DataFrame, model_file: str, chunk: int) -> DataFram
 
         return handle
 
-    joined = chunks.join(states, ["row", "part"]).select("doc_id", "part", "path", *place)
+    joined = chunks.join(states, ["row", "part"]).repartition(tasks, "row", "part")
+    joined = joined.select("doc_id", "part", "path", *place)
     return map_columns(joined, f"doc_id {kind}, part int, token_ids array<int>, intact boolean", traces)
 
 
@@ -227,7 +228,9 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = CHUNK)
     continued in parts 1, 2 and so on.  The ids are those that the vocabulary's own library
     gives.  ``intact`` says whether they decode to exactly the text they were made from; the
     format writes spaces as U+2581, so a text that holds this character does not.  Null and
-    empty texts have no ids and are intact.
+    empty texts have no ids and are intact.  An empty table gives no rows, repeated rows are
+    encoded each, and other columns are ignored.  Parts are put together by ``doc_id``, so give
+    texts of several parts ids of their own.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 

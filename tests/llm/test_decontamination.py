@@ -1,9 +1,10 @@
 """Spaced seeds against a comparison of every window; all texts are made up."""
 
 import random
+import time
 from itertools import combinations
 
-from faultline.llm.decontamination import MASKS, SUBSTITUTIONS, WINDOW, benchmark_overlaps, words
+from faultline.llm.decontamination import MASKS, SUBSTITUTIONS, WINDOW, SeedIndex, benchmark_overlaps, words
 
 DOCUMENTS = "doc_id long, text string, item_id int"
 ITEMS = "item_id int, text string"
@@ -79,3 +80,11 @@ def test_short_items_with_one_word_replaced_and_whole_lines(spark):
     documents = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], DOCUMENTS)
     rows = benchmark_overlaps(documents, spark.createDataFrame(items, ITEMS)).collect()
     assert {r[:4] for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_repeated_words_take_little_time_and_memory():
+    items = [("one", ["go"] * 3000), ("two", ["tick", "tock"] * 1500)]
+    index, start = SeedIndex(items), time.perf_counter()
+    found = {(t, i): n for t, i, _, n in index.overlaps(["go " * 20_000, "tick tock " * 10_000, "go " * 20])}
+    assert found == {(0, 0): 3000, (1, 1): 3000, (2, 0): 20}
+    assert time.perf_counter() - start < 30

@@ -58,6 +58,20 @@ def test_cues_find_accounts_secrets_and_logins():
     assert kinds["login"] == "bob:pw123"
 
 
+def test_accounts_end_where_their_country_says():
+    for text, account in (
+        ("IBAN: DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "DE89 3704 0044 0532 0130 00"),
+        ("IBAN DE89370400440532013000 EUR 500", "DE89370400440532013000"),
+        ("IBAN GB82WEST12345698765432 AND more", "GB82WEST12345698765432"),
+    ):
+        assert [text[a:b] for kind, a, b in FINDER.spans(text) if kind == "iban"] == [account]
+
+
+def test_logins_of_any_length_are_found():
+    login = "b" * 3000 + ":" + "p" * 5000
+    assert ("login", 8, 8 + len(login)) in FINDER.spans(f"https://{login}@host/")
+
+
 def test_an_invalid_account_is_no_span():
     assert not FINDER.spans("IBAN GB83 WEST 1234 5698 7654 3x")
 
