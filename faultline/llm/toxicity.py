@@ -48,12 +48,15 @@ LEXICON = {
 }
 CLASS_OF = {"insult": "I", "threat": "T", "target": "Y", "negation": "N", "report": "R"}
 OTHER, CLAUSE_END = "o", "."
-SYMBOLS = [*CLASS_OF.values(), OTHER]
+#: An insult that a target follows; clauses are read backwards for these first.
+BEFORE_TARGET = "J"
+SYMBOLS = [*CLASS_OF.values(), BEFORE_TARGET, OTHER]
 
 #: Patterns the composed machine can emit, with the weights assumed before learning.
 PATTERNS = {"insult": 3.0, "aimed": 4.0, "negated": 1.5, "reported": 1.5, "threat": 3.0}
 PRIOR_BIAS = -3.5
 
+_BEFORE_TARGET = re.compile("I(?=.{0,4}Y)")
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
 
 
@@ -79,7 +82,8 @@ def compose() -> dict[tuple, tuple[tuple, str | None]]:
             steps = [step(s, symbol) for s, (_, step) in zip(state, MACHINES.values(), strict=True)]
             marks = dict(zip(MACHINES, (mark for _, mark in steps), strict=True))
             pattern = None
-            if symbol == "I":
+            marks["aimed"] |= symbol == BEFORE_TARGET
+            if symbol in ("I", BEFORE_TARGET):
                 pattern = next((p for p in ("reported", "negated", "aimed") if marks[p]), "insult")
             elif symbol == "Y" and marks["threatened"] and not marks["reported"] and not marks["negated"]:
                 pattern = "threat"
@@ -123,7 +127,7 @@ class Model:
                 for clause in symbols.split(CLAUSE_END):
                     if "I" in clause or "T" in clause:
                         state = start
-                        for symbol in clause:
+                        for symbol in _BEFORE_TARGET.sub(BEFORE_TARGET, clause):
                             state, pattern = machine[state, symbol]
                             if pattern:
                                 counts[names.index(pattern)] += 1
@@ -223,7 +227,7 @@ def _fit(model: Model, sample: DataFrame) -> Model:
 
     def start() -> Callable[[list, list], dict]:
         match = model.matcher()
-        return lambda texts, labels: {"counts": [[min(n, 64) for n in match(t)] for t in texts], "toxic": labels}
+        return lambda texts, labels: {"counts": list(map(match, texts)), "toxic": labels}
 
     groups = map_columns(sample.select("text", "toxic"), "counts array<int>, toxic int", start)
     rows = groups.groupBy("counts", "toxic").count().collect()

@@ -78,3 +78,10 @@ def test_nulls_and_empty_tables(spark):
     assert [r.predicted for r in sorted(rows, key=lambda r: r.score)] == [0, 0, 1]
     assert all(0 <= r.score <= 1 and r.held_out is not None for r in rows)
     assert toxicity_scores(documents.limit(0), model).count() == 0
+
+
+def test_a_target_counts_on_both_sides_of_an_insult():
+    match, names = Model().matcher(), list(PATTERNS)
+    for text in ("you are an idiot", "idiot, that is what you are", "Idiot! you said"):
+        counts = dict(zip(names, match(text), strict=True))
+        assert counts["aimed"] == (0 if "!" in text else 1), text
