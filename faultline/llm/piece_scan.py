@@ -216,7 +216,8 @@ def _giant_pieces(documents: DataFrame, model_file: str, chunk: int) -> DataFram
 
         return handle
 
-    joined = chunks.join(states, ["row", "part"]).repartition(tasks, "row", "part")
+    # By another key than the join's, or Spark leaves the spreading out and merges partitions.
+    joined = chunks.join(states, ["row", "part"]).repartition(tasks, F.xxhash64("row", "part"))
     joined = joined.select("doc_id", "part", "path", *place)
     return map_columns(joined, f"doc_id {kind}, part int, token_ids array<int>, intact boolean", traces)
 
