@@ -15,12 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from faultline.operators import incidents as I
 from faultline.operators.aggregates import ip_summary
 from faultline.operators.documents import classify_files, explode_documents, json_files
-from faultline.operators.entities import merge_latest
+from faultline.operators.entities import latest_good, latest_per_url
 from faultline.operators.staging import parse_for_staging, quarantine_rows, staging_rows
 from faultline.functions.timestamps import instant_micros, is_valid_instant
 from faultline.plans.curated import TYPED_FIELDS, typed_documents
 from faultline.schemas import ERROR_DOCUMENT, prune
-from faultline.streaming.sinks import publish_snapshot, write_batch
+from faultline.sinks.partitions import BUCKET, upsert
+from faultline.streaming.sinks import changed_rows_win, counts_add_up, write_batch
 
 
 def _start(df: DataFrame, each, checkpoint: str, processing_time: str | None, mode: str = "append") -> StreamingQuery:
@@ -71,30 +72,20 @@ def stream_quarantine(
 
 
 def stream_ip_counts(files: DataFrame, table: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
-    """Running documents per request IP (state kept by Spark), published to ``table`` each batch."""
+    """Running documents per request IP (state kept by Spark), kept current in the catalog table ``table``."""
     parsed = parse_for_staging(json_files(files))
     counts = ip_summary(staging_rows(parsed))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()  # publishing reads it twice, and its state must be updated once
         try:
-            publish_snapshot(changed, table, batch_id, ["RequestIpAddress"])
+            upsert(changed, table, ["RequestIpAddress"], changed_rows_win(["RequestIpAddress"]))
         finally:
             changed.unpersist()
 
     return _start(counts, each, checkpoint, processing_time, mode="update")
 
 
-def _add_counts(keys: list[str], column: str):
-    def merge(old: DataFrame | None, changed: DataFrame) -> DataFrame:
-        if old is None:
-            return changed
-        both = old.unionByName(changed)
-        return both.groupBy(*keys).agg(F.sum(column).cast("long").alias(column))
-
-    return merge
-
-
 def stream_account_daily_counts(
     files: DataFrame,
     table: str,
@@ -104,8 +95,8 @@ def stream_account_daily_counts(
 ) -> StreamingQuery:
     """Incidents per (account, day) for every account, kept current as files arrive.
 
-    Each micro-batch counts its own incidents and adds them to the published
-    table's previous version; unreadable files and bad timestamps go to
+    Each micro-batch counts its own incidents and adds them to the catalog table
+    ``table``; unreadable files and bad timestamps go to
     ``quarantine``.  No file is dropped for arriving late.
     """
     keys = ["account_code", "date"]
@@ -118,7 +109,9 @@ def stream_account_daily_counts(
                 quarantine,
                 batch_id,
             )
-            publish_snapshot(I.all_accounts_daily(fields), table, batch_id, keys, merge=_add_counts(keys, "error_count"))
+            counts = I.all_accounts_daily(fields).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            counts = counts.withColumn("before", F.lit(0).cast("long"))
+            upsert(counts, table, keys, counts_add_up(keys, "error_count"))
         finally:
             fields.unpersist()
 
@@ -163,9 +156,16 @@ def stream_entity_upsert(
     checkpoint: str,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Merge arriving fetches into a url-keyed table of each entity's latest good document."""
+    """Merge arriving fetches into the catalog table ``table`` of each entity's latest good document."""
+
+    def latest(old: DataFrame, changed: DataFrame) -> DataFrame:
+        return latest_per_url(old.unionByName(changed), "url", "fetched_at", "collection", "body", BUCKET)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(batch, table, batch_id, ["url"], merge=merge_latest)
+        good = latest_good(batch).persist()
+        try:
+            upsert(good, table, ["url"], latest)
+        finally:
+            good.unpersist()
 
     return _start(fetches, each, checkpoint, processing_time)

@@ -6,7 +6,9 @@ import time
 
 
 from faultline.streaming import jobs
-from faultline.streaming.sinks import latest_version, publish_snapshot, read_batches
+from faultline.sinks.partitions import upsert
+from faultline.sinks.tables import ensure_database
+from faultline.streaming.sinks import changed_rows_win, counts_add_up, read_batches
 from faultline.streaming.sources import LANDED_FILES_SCHEMA, landed_file_stream
 
 
@@ -51,15 +53,19 @@ def test_watermark_closes_hours_and_drops_late_files(spark, tmp_path):
     assert got == {dt.datetime(2024, 5, 1, 10): 2, dt.datetime(2024, 5, 1, 11): 1}
 
 
-def test_snapshot_replay_is_idempotent(spark, tmp_path):
-    base = str(tmp_path / "table")
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
-    second = spark.createDataFrame([("b", 5), (None, 1)], "k string, n long")
-    publish_snapshot(first, base, 0, ["k"])
-    publish_snapshot(second, base, 1, ["k"])
-    publish_snapshot(second, base, 1, ["k"])
-    rows = sorted((r["k"] or "", r["n"]) for r in latest_version(spark, base).collect())
-    assert rows == [("", 1), ("a", 1), ("b", 5)]
+def test_repeated_batches_change_nothing_and_others_keep_their_partitions(spark, tmp_path):
+    ensure_database(spark, "keyed", str(tmp_path))
+    batches = [[("a", 1), ("b", 2)], [("b", 5), (None, 1)], [("b", 5), (None, 1)]]
+    for number, rows in enumerate(batches):
+        changed = spark.createDataFrame(rows, "k string, n long")
+        upsert(changed, "keyed.latest", ["k"], changed_rows_win(["k"]))
+        counts = changed.selectExpr("*", f"{min(number, 1)}L as batch_id", "0L as before")
+        upsert(counts, "keyed.counts", ["k"], counts_add_up(["k"], "n"))
+        if number == 0:
+            first = {r[0] for r in spark.table("keyed.latest").where("k = 'a'").select("_metadata.file_path").collect()}
+    assert {r["k"]: r["n"] for r in spark.table("keyed.latest").collect()} == {"a": 1, "b": 5, None: 1}
+    assert {r["k"]: r["n"] for r in spark.table("keyed.counts").collect()} == {"a": 1, "b": 7, None: 1}
+    assert first == {r[0] for r in spark.table("keyed.latest").where("k = 'a'").select("_metadata.file_path").collect()}
 
 
 def test_account_counts_add_up_across_batches(spark, tmp_path):
@@ -72,7 +78,8 @@ def test_account_counts_add_up_across_batches(spark, tmp_path):
     land(spark, folder, [("c.json", acc("ACC-1", "2024-05-01T01:00:00Z")), ("d.json", acc(7, "2024-05-02T01:00:00Z"))])
     land(spark, folder, [("e.json", acc("ACC-1", "2024-02-30T01:00:00Z"))])
     stream = landed_file_stream(spark, folder)
-    jobs.stream_account_daily_counts(stream, f"{out}/daily", f"{out}/q", f"{out}/ck").awaitTermination()
-    got = {(r["account_code"], str(r["date"])): r["error_count"] for r in latest_version(spark, f"{out}/daily").collect()}
+    ensure_database(spark, "account_stream", f"{out}/tables")
+    jobs.stream_account_daily_counts(stream, "account_stream.daily", f"{out}/q", f"{out}/ck").awaitTermination()
+    got = {(r["account_code"], str(r["date"])): r["error_count"] for r in spark.table("account_stream.daily").collect()}
     assert got == {("ACC-1", "2024-05-01"): 3, ("7", "2024-05-02"): 1}
     assert dict(read_batches(spark, f"{out}/q").select("file_path", "reason").collect()) == {"e.json": "bad_timestamp"}
