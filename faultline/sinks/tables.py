@@ -92,17 +92,15 @@ def replace_table(
 def append_merging_schema(df: DataFrame, name: str, history: str | None = None) -> int:
     """Append rows that may carry new columns; earlier rows read them as null.
 
-    The rows are appended to the table's location and the table is registered
-    again over the merged schema, under the same name and path.
+    The columns are added before the rows, so readers find the table at any time.
     """
     spark = df.sparkSession
-    location = table_location(spark, name)
     before = _count(spark.table(name))
-    df.write.mode("append").parquet(location)
-    spark.sql(f"DROP TABLE {quote_name(name)}")
-    spark.sql(
-        f"CREATE TABLE {quote_name(name)} USING parquet OPTIONS (mergeSchema 'true') LOCATION '{location}'"
-    )
+    known = {c.lower() for c in spark.table(name).columns}
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS ({', '.join(new)})")
+    df.write.mode("append").parquet(table_location(spark, name))
     spark.catalog.refreshTable(name)
     rows = _count(spark.table(name)) - before
     record_write(spark, history, name, "APPEND", rows)
