@@ -115,10 +115,11 @@ def error_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast(_daily(spark, root), today)
 
 
-def trace_fingerprints(docs: DataFrame) -> DataFrame:
+def trace_fingerprints(docs: DataFrame, *measures: Column) -> DataFrame:
     """Distinct exception classes with their sets of (class, method) pairs over all frames.
 
-    Columns ``class, pairs, documents`` and ``first``, the smallest document that has them.
+    Columns ``class, pairs, documents``, ``first``, the smallest document that has them, and
+    ``measures``, aggregates over the documents.
     """
     frames = F.coalesce("doc.Error.StackTrace", F.array())
     pairs = F.transform(frames, lambda f: F.struct(f["ClassName"].alias("c"), f["MethodName"].alias("m")))
@@ -127,9 +128,10 @@ def trace_fingerprints(docs: DataFrame) -> DataFrame:
             F.col("doc.Error.ClassName").alias("class"),
             F.array_sort(F.array_distinct(pairs)).alias("pairs"),
             F.struct(F.col("source_file").alias("file"), F.col("doc_index").alias("index")).alias("document"),
+            "doc",
         )
         .groupBy("class", "pairs")
-        .agg(F.count("*").alias("documents"), F.min("document").alias("first"))
+        .agg(F.count("*").alias("documents"), F.min("document").alias("first"), *measures)
     )
 
 
@@ -167,17 +169,23 @@ def similar_fingerprints(prints: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def cluster_fingerprints(prints: DataFrame, min_similarity: float) -> DataFrame:
+    """Fingerprints with ``root``, the smallest document that chains of similar ones lead to."""
+    prints = cut_lineage(prints)
+    roots = components(similar_fingerprints(prints, min_similarity))
+    joined = prints.join(roots, prints["first"] == roots["node"], "left")
+    return joined.select(*prints.columns, F.coalesce("root", "first").alias("root"))
+
+
 def trace_clusters(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Clusters of documents joined by chains of similar stack traces.
 
     One row per cluster: its smallest document, exception class, documents and distinct
     fingerprints.  Frame order, repeats, lines and file names do not matter.
     """
-    prints = cut_lineage(trace_fingerprints(docs))
-    roots = components(similar_fingerprints(prints, min_similarity))
-    joined = prints.join(roots, prints["first"] == roots["node"], "left")
     return (
-        joined.groupBy(F.coalesce("root", "first").alias("root"), F.col("class").alias("ErrorClassName"))
+        cluster_fingerprints(trace_fingerprints(docs), min_similarity)
+        .groupBy("root", F.col("class").alias("ErrorClassName"))
         .agg(F.sum("documents").alias("documents"), F.count("*").alias("variants"))
         .select(
             F.col("root.file").alias("first_file"),
