@@ -7,6 +7,8 @@ array: truncation, trailing text and two concatenated values all fail that test.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -100,6 +102,17 @@ def object_elements(text: Column) -> Column:
     return F.get(F.transform(F.array(F.from_json(wrapped, "array<array<string>>", STRICT)), objects), 0)
 
 
+def texts_under(json_text: Column, key: str) -> Column:
+    """The text values that a JSON text has under ``key``, at any depth and in order.
+
+    Inside a text value every quote follows a backslash, so only a key can match.
+    """
+    # Any letter of the key may be written as an escape.
+    letters = "".join(rf"(?:{re.escape(c)}|\\u(?i:{ord(c):04x}))" for c in key)
+    found = F.regexp_extract_all(json_text, F.lit(rf'(?s)(?<!\\)"{letters}"\s*+:\s*+({_STRING})'))
+    return F.from_json(F.concat(F.lit("["), F.array_join(found, ","), F.lit("]")), "array<string>")
+
+
 def text_map(json_text: Column) -> Column:
     """Open key set as ``map<string,string>``; non-objects (``[]``, text, numbers) give null.
 

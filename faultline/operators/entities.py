@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from faultline.functions.json import parse_object
+from faultline.functions.json import parse_object, texts_under
 from faultline.schemas import struct_of
 
 MOVE = struct_of(name=StringType(), url=StringType(), learned_at_level=LongType(), method=StringType())
@@ -90,6 +90,27 @@ def expand_collection(index: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def dangling_references(index: DataFrame, docs: DataFrame) -> DataFrame:
+    """Urls that latest good documents refer to, under a key ``url``, but that have none themselves.
+
+    Columns: ``url``; ``referrers``, the documents that refer to it; ``listed``, whether an index
+    page has it; ``failed_fetches``.  References are read before the latest fetch is chosen, so
+    no document is shuffled.
+    """
+    references = F.array_distinct(texts_under(F.col("body"), "url")).alias("references")
+    latest = latest_per_url(good_fetches(docs).select("url", "fetched_at", references), "references")
+    referred = latest.select(F.explode("references").alias("url")).groupBy("url").agg(F.count("*").alias("referrers"))
+    missing = referred.where(F.col("url").isNotNull()).join(latest.select("url"), "url", "left_anti")
+    listed = index_entries(index).select("url", F.lit(True).alias("listed")).distinct()
+    fetches = docs.select("url", "fetched_at").distinct().groupBy("url").agg(F.count("*").alias("fetches"))
+    return missing.join(listed, "url", "left").join(fetches, "url", "left").select(
+        "url",
+        "referrers",
+        F.coalesce("listed", F.lit(False)).alias("listed"),
+        F.coalesce("fetches", F.lit(0).cast("long")).alias("failed_fetches"),
+    )
+
+
 def creatures(docs: DataFrame, latest: bool = True) -> DataFrame:
     """Creature documents parsed with :data:`CREATURE`: ``url, fetched_at, doc``."""
     rows = latest_good(docs, "creature") if latest else good_fetches(docs).where(F.col("collection") == "creature")

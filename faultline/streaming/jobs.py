@@ -14,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultline.operators import incidents as I
 from faultline.operators.aggregates import ip_summary
-from faultline.operators.documents import classify_files, explode_documents, json_files
+from faultline.operators.documents import classify_files, documents, explode_documents, json_files
 from faultline.operators.entities import latest_good, latest_per_url
 from faultline.operators.staging import parse_for_staging, quarantine_rows, staging_rows
+from faultline.functions.json import spelled
 from faultline.functions.timestamps import instant_micros, is_valid_instant
 from faultline.plans.curated import TYPED_FIELDS, typed_documents
 from faultline.schemas import ERROR_DOCUMENT, prune
+from faultline.sinks.files import read_written
 from faultline.sinks.partitions import BUCKET, upsert
 from faultline.streaming.sinks import changed_rows_win, counts_add_up, write_batch
 
@@ -169,3 +171,30 @@ def stream_entity_upsert(
             good.unpersist()
 
     return _start(fetches, each, checkpoint, processing_time)
+
+
+ALERTS = "error_class string, first_file string, first_seen timestamp"
+
+
+def stream_new_classes(files: DataFrame, alerts: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Append an alert to the dataset ``alerts`` when an exception class arrives for the first time.
+
+    It names the first file with that class, by landing time and then path.  Files must reach
+    the stream in that order; within a micro-batch any order will do.  A repeated micro-batch
+    adds only alerts that are missing, so one that was written stays as it is.
+    """
+    schema = prune(ERROR_DOCUMENT, ["Error.ClassName"])
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        docs = documents(batch, schema, keep=("modified_at",), exact_numbers=True)
+        named = docs.select(spelled(F.col("doc.Error.ClassName")).alias("error_class"), "modified_at", "source_file")
+        first = named.where(F.col("error_class").isNotNull()).groupBy("error_class").agg(
+            F.min(F.struct("modified_at", "source_file")).alias("first")
+        )
+        known = read_written(batch.sparkSession, alerts, ALERTS).select("error_class")
+        new = first.join(known, "error_class", "left_anti").select(
+            "error_class", F.col("first.source_file").alias("first_file"), F.col("first.modified_at").alias("first_seen")
+        )
+        new.write.mode("append").parquet(alerts)
+
+    return _start(files, each, checkpoint, processing_time)

@@ -83,3 +83,21 @@ def test_account_counts_add_up_across_batches(spark, tmp_path):
     got = {(r["account_code"], str(r["date"])): r["error_count"] for r in spark.table("account_stream.daily").collect()}
     assert got == {("ACC-1", "2024-05-01"): 3, ("7", "2024-05-02"): 1}
     assert dict(read_batches(spark, f"{out}/q").select("file_path", "reason").collect()) == {"e.json": "bad_timestamp"}
+
+
+def test_each_new_exception_class_gives_one_alert(spark, tmp_path):
+    folder, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def run():
+        jobs.stream_new_classes(landed_file_stream(spark, folder), f"{out}/alerts", f"{out}/ck").awaitTermination()
+        return sorted(tuple(r)[:2] for r in spark.read.schema(jobs.ALERTS).parquet(f"{out}/alerts").collect())
+
+    def error(*names):
+        return json.dumps([{"Error": {"ClassName": n}} for n in names])
+
+    land(spark, folder, [("b.json", error("A", "B")), ("a.json", error("A", None)), ("a.txt", error("T")), ("c.json", "")])
+    first = run()
+    assert first == [("A", "a.json"), ("B", "b.json")]
+    land(spark, folder, [("0.json", error("A", "a ", 1.50))])
+    assert run() == sorted([*first, ("a ", "0.json"), ("1.5", "0.json")])
+    assert len(run()) == 4
