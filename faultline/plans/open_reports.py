@@ -135,46 +135,60 @@ def trace_fingerprints(docs: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def similar_fingerprints(prints: DataFrame, similarity: float) -> DataFrame:
-    """Links between fingerprints of one class that share at least this part of their pairs.
+def rare_pairs(prints: DataFrame, similarity: float) -> DataFrame:
+    """``key, first, n``: the rarest pairs of each fingerprint, as hashes, and its size.
 
-    Two such sets must share one of their rarest pairs, the first ``n - ceil(n * similarity)
-    + 1`` of ``n``, so only those are joined on; every candidate is then compared in full.
+    Two sets that share this part of their pairs must share one of the first ``n - ceil(n *
+    similarity) + 1`` of ``n``, so only those need to be joined on.
     """
     each = prints.select("first", "class", F.size("pairs").alias("n"), F.explode("pairs").alias("pair"))
     each = each.select("first", "n", F.xxhash64("class", F.col("pair.c").isNull(), "pair.c", "pair.m").alias("key"))
     common = each.groupBy("key").agg(F.count("*").alias("uses"))
     rarest = F.array_sort(F.collect_list(F.struct("uses", "key")))
     length = F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1
-    heads = (
+    return (
         each.join(common, "key")
         .groupBy("first", "n")
         .agg(rarest.alias("keys"))
         .select("first", "n", F.explode(F.slice("keys", F.lit(1), length.cast("int"))).alias("k"))
-        .select("first", "n", "k.key")
-    )
-    left, right = heads.alias("l"), heads.alias("r")
-    near = (F.col("l.n") >= F.col("r.n") * similarity - 1e-9) & (F.col("r.n") >= F.col("l.n") * similarity - 1e-9)
-    candidates = (
-        left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.first") < F.col("r.first")) & near)
-        .select(F.col("l.first").alias("a"), F.col("r.first").alias("b"))
-        .distinct()
+        .select("k.key", "first", "n")
     )
+
+
+def similar_pairs(candidates: DataFrame, prints: DataFrame, similarity: float) -> DataFrame:
+    """The candidates ``a, b`` of one class that share at least this part of all their pairs."""
     one = prints.select(F.col("first").alias("a"), F.col("class").alias("class_a"), F.col("pairs").alias("pairs_a"))
     two = prints.select(F.col("first").alias("b"), F.col("class").alias("class_b"), F.col("pairs").alias("pairs_b"))
     shared = F.size(F.array_intersect("pairs_a", "pairs_b"))
     alike = shared / (F.size("pairs_a") + F.size("pairs_b") - shared) >= similarity
-    return (
-        candidates.join(one, "a").join(two, "b").where(F.col("class_a").eqNullSafe(F.col("class_b")) & alike).select("a", "b")
-    )
+    compared = candidates.distinct().join(one, "a").join(two, "b")
+    return compared.where(F.col("class_a").eqNullSafe(F.col("class_b")) & alike).select("a", "b")
 
 
 def cluster_fingerprints(prints: DataFrame, min_similarity: float) -> DataFrame:
-    """Fingerprints with ``root``, the smallest document that chains of similar ones lead to."""
+    """Fingerprints with ``root``, the smallest document that chains of similar ones lead to.
+
+    Fingerprints are first compared with one representative of each rare pair they have, which
+    joins most of a dense cluster.  Only those that share a pair but are not joined by then
+    are compared with each other, so the pairs inside such a cluster are never made.
+    """
     prints = cut_lineage(prints)
-    roots = components(similar_fingerprints(prints, min_similarity))
-    joined = prints.join(roots, prints["first"] == roots["node"], "left")
-    return joined.select(*prints.columns, F.coalesce("root", "first").alias("root"))
+    keys = cut_lineage(rare_pairs(prints, min_similarity))
+    leaders = keys.groupBy("key").agg(F.min("first").alias("b"))
+    to_leaders = keys.join(leaders, "key").where(F.col("first") != F.col("b")).select(F.col("first").alias("a"), "b")
+    links = cut_lineage(similar_pairs(to_leaders, prints, min_similarity))
+    roots = components(links)
+
+    joined = keys.join(roots, keys["first"] == roots["node"], "left").select(*keys.columns, F.coalesce("root", "first").alias("root"))
+    open_keys = joined.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = cut_lineage(joined.join(open_keys, "key", "left_semi"))
+    left, right = apart.alias("l"), apart.alias("r")
+    near = (F.col("l.n") >= F.col("r.n") * min_similarity - 1e-9) & (F.col("r.n") >= F.col("l.n") * min_similarity - 1e-9)
+    pairs = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.root") < F.col("r.root")) & near)
+    pairs = pairs.select(F.col("l.first").alias("a"), F.col("r.first").alias("b"))
+    roots = components(links.unionByName(similar_pairs(pairs, prints, min_similarity)))
+    found = prints.join(roots, prints["first"] == roots["node"], "left")
+    return found.select(*prints.columns, F.coalesce("root", "first").alias("root"))
 
 
 def trace_clusters(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:

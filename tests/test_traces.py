@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from faultline.operators.documents import documents
-from faultline.plans.traces import call_tree, error_first_release, stack_call_tree
+from faultline.plans.traces import call_tree, cluster_releases, error_first_release, stack_call_tree
 from faultline.schemas import ERROR_DOCUMENT, prune
 from tests import model
 
@@ -94,3 +94,16 @@ def test_releases_of_clusters(spark, request, table):
     found = sorted(map(tuple, error_first_release(spark, root).collect()), key=repr)
     assert found == sorted(clusters(root), key=repr)
     assert any(row[2] is not None for row in found)
+
+
+def test_chains_that_no_representative_joins(spark):
+    """Sliding windows over made-up calls: each trace is similar to its neighbours only."""
+    windows = [list(range(n, n + 20)) for n in range(0, 40, 2)] + [list(range(200, 210)), list(range(204, 214))]
+    made_up = [
+        {"Error": {"ClassName": "E", "StackTrace": [{"ClassName": "C", "MethodName": str(m), "FileName": f"/releases/r{n}/x"} for m in w]}}
+        for n, w in enumerate(windows)
+    ]
+    files = spark.createDataFrame([("a.json", json.dumps(made_up))], "file_path string, content string")
+    docs = documents(files, prune(ERROR_DOCUMENT, ["Error.ClassName", "Error.StackTrace"]))
+    found = sorted(map(tuple, cluster_releases(docs).collect()))
+    assert found == [("a.json", 1, 0, 19, 20), ("a.json", 21, 20, 20, 1), ("a.json", 22, 21, 21, 1)]
