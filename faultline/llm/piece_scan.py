@@ -5,8 +5,9 @@ leaves every two neighbouring pieces apart, and that is its encoding.  With weig
 neighbours that stay apart and minus infinity for others, encoding is a best path in the
 max-plus algebra, and paths compose: each chunk of a giant text yields a matrix that says
 which pieces across its first boundary can be followed by which across its last.  The
-matrices of a text are combined in order, which settles one piece per boundary, and every
-chunk is then traced back on its own.  Texts of one chunk need no boundaries and are
+product of matrices is associative: blocks of chunks are multiplied apart from each other, the
+products settle one piece between blocks, and those settle one piece per boundary inside each
+block.  Every chunk is then traced back on its own.  Texts of one chunk need no boundaries and are
 encoded directly.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +26,14 @@ from faultline.session import cut_lineage, load_table
 
 #: Characters per chunk; longer texts are scanned in parallel.
 CHUNK = 65_536
+#: Chunks whose matrices are multiplied together; a Spark string has at most 128 such blocks.
+BLOCK = 256
 _SPACE = "▁"
 
 #: A piece across a boundary: characters before and after it.
 State = tuple[int, int]
+#: The finite entries of a transfer matrix: states at its first and last boundary.
+Matrix = list[tuple[State, State]]
 
 
 class Pieces:
@@ -107,7 +113,7 @@ class Pieces:
             if stop >= at
         ]
 
-    def transfer(self, text: str, begin: int, end: int) -> list[tuple[State, State]]:
+    def transfer(self, text: str, begin: int, end: int) -> Matrix:
         """The finite entries of a chunk's matrix: pieces over ``begin`` and over ``end``."""
         entries = self.crossing(text, begin) or [(0, 0)]
         reach = self.scan(text, begin, end, entries)
@@ -137,13 +143,25 @@ class Pieces:
         return ids, text[first[1] : last].replace(_SPACE, " ")
 
 
-def settle(matrices: list[list[tuple[State, State]]]) -> list[tuple[State, State]]:
-    """The entry and exit of every chunk on the one path that runs through all matrices."""
-    ahead = [{leave for _, leave in matrices[-1] if leave[1] == 0}]
+def combine(left: Matrix, right: Matrix) -> Matrix:
+    """The max-plus product of two matrices, whose finite entries are all 0."""
+    onward: dict[State, list[State]] = {}
+    for entry, leave in right:
+        onward.setdefault(entry, []).append(leave)
+    return sorted({(entry, leave) for entry, middle in left for leave in onward.get(middle, [])})
+
+
+def settle(matrices: list[Matrix], way: tuple[State, State] | None = None) -> Matrix:
+    """The entry and exit of every matrix on the one path that runs through all of them.
+
+    ``way`` is where the path begins and ends; by default it covers a whole text.
+    """
+    state, last = way or ((0, 0), None)
+    ahead = [{leave for _, leave in matrices[-1] if last in (None, leave)}]
     for matrix in reversed(matrices):
         ahead.append({entry for entry, leave in matrix if leave in ahead[-1]})
     ahead.reverse()
-    path, state = [], (0, 0)
+    path = []
     for matrix, good in zip(matrices, ahead[1:], strict=True):
         reached = [leave for entry, leave in matrix if entry == state and leave in good]
         path.append((state, reached[0]))
@@ -151,7 +169,54 @@ def settle(matrices: list[list[tuple[State, State]]]) -> list[tuple[State, State
     return path
 
 
-def _giant_pieces(documents: DataFrame, model_file: str, chunk: int) -> DataFrame:
+def _flat(matrix: Matrix) -> list[list[int]]:
+    return [[*entry, *leave] for entry, leave in matrix]
+
+
+def _states(rows: list[list[int]]) -> Matrix:
+    return [((a, b), (c, d)) for a, b, c, d in rows]
+
+
+def _paths(scanned: DataFrame, block: int) -> DataFrame:
+    """One settled way per chunk, ``row, part, path``, from the chunks' matrices."""
+
+    def products() -> Callable[..., dict]:
+        def handle(rows: list, blocks: list, chains: list) -> dict:
+            found = [_flat(reduce(combine, (_states(m["matrix"]) for m in chain))) for chain in chains]
+            return {"row": rows, "part": blocks, "matrix": found}
+
+        return handle
+
+    def ways() -> Callable[..., dict]:
+        def handle(rows: list, chains: list) -> dict:
+            found = [settle([_states(m["matrix"]) for m in chain]) for chain in chains]
+            return {"row": rows, "ways": [_flat(path) for path in found]}
+
+        return handle
+
+    def inside() -> Callable[..., dict]:
+        def handle(rows: list, blocks: list, chains: list, ends: list) -> dict:
+            found = [
+                settle([_states(m["matrix"]) for m in chain], _states([end])[0])
+                for chain, end in zip(chains, ends, strict=True)
+            ]
+            firsts = [chain[0]["part"] for chain in chains]
+            return {"row": rows, "first": firsts, "ways": [_flat(path) for path in found]}
+
+        return handle
+
+    ordered = F.array_sort(F.collect_list(F.struct("part", "matrix"))).alias("chain")
+    # Used twice, and dear to compute.
+    chains = cut_lineage(scanned.groupBy("row", F.floor(F.col("part") / block).cast("int").alias("block")).agg(ordered))
+    blocks = map_columns(chains, "row bigint, part int, matrix array<array<int>>", products)
+    settled = map_columns(blocks.groupBy("row").agg(ordered), "row bigint, ways array<array<int>>", ways)
+    ends = settled.select("row", F.posexplode("ways").alias("block", "ends"))
+    found = map_columns(chains.join(ends, ["row", "block"]), "row bigint, first int, ways array<array<int>>", inside)
+    each = found.select("row", "first", F.posexplode("ways").alias("at", "path"))
+    return each.select("row", (F.col("first") + F.col("at")).alias("part"), "path")
+
+
+def _giant_pieces(documents: DataFrame, model_file: str, chunk: int, block: int) -> DataFrame:
     """Encode texts longer than a chunk; see the module's description."""
     kind = documents.schema["doc_id"].dataType.simpleString()
     margin = 64  # more than the longest piece
@@ -181,23 +246,14 @@ def _giant_pieces(documents: DataFrame, model_file: str, chunk: int) -> DataFram
         pieces = Pieces(model_file)
 
         def handle(rows: list, parts: list, *places: list) -> dict:
-            found = [[[*a, *b] for a, b in pieces.transfer(*place)] for place in zip(*places, strict=True)]
+            found = [_flat(pieces.transfer(*place)) for place in zip(*places, strict=True)]
             return {"row": rows, "part": parts, "matrix": found}
 
         return handle
 
-    def paths() -> Callable[..., dict]:
-        def handle(rows: list, ordered: list) -> dict:
-            chains = [[[((a, b), (c, d)) for a, b, c, d in m["matrix"]] for m in ms] for ms in ordered]
-            return {"row": rows, "path": [[[*a, *b] for a, b in settle(chain)] for chain in chains]}
-
-        return handle
-
     place = ("text", "begin", "end")
     scanned = map_columns(chunks.select("row", "part", *place), "row bigint, part int, matrix array<array<int>>", matrices)
-    ordered = scanned.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("part", "matrix"))).alias("all"))
-    settled = map_columns(ordered, "row bigint, path array<array<int>>", paths)
-    states = settled.select("row", F.posexplode("path").alias("part", "path"))
+    states = _paths(scanned, block)
 
     def traces() -> Callable[..., dict]:
         pieces = Pieces(model_file)
@@ -222,7 +278,9 @@ def _giant_pieces(documents: DataFrame, model_file: str, chunk: int) -> DataFram
     return map_columns(joined, f"doc_id {kind}, part int, token_ids array<int>, intact boolean", traces)
 
 
-def encode_documents(documents: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, model_file: str, chunk: int = CHUNK, block: int = BLOCK
+) -> DataFrame:
     """Encode every row of ``documents``: ``doc_id, part, token_ids, intact``.
 
     A text shorter than ``chunk`` characters has part 0 only; the ids of a longer one are
@@ -251,7 +309,7 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = CHUNK)
 
     short = documents.where(F.coalesce(F.length("text"), F.lit(0)) < chunk).select("doc_id", "text")
     schema = f"doc_id {kind}, part int, token_ids array<int>, intact boolean"
-    return map_columns(short, schema, start).unionByName(_giant_pieces(documents, model_file, chunk))
+    return map_columns(short, schema, start).unionByName(_giant_pieces(documents, model_file, chunk, block))
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Parallel scans against the vocabulary's own library, and exact round trips."""
 
+from functools import reduce
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from faultline.llm.piece_scan import (
     Pieces,
+    combine,
     decode_documents,
     default_vocabulary,
     encode_documents,
@@ -18,11 +21,15 @@ LIBRARY = SentencePieceProcessor(model_file=default_vocabulary())
 WORDS = st.sampled_from(["the", " ", "  ", "\n", "\t", "aaaa", "Straße", "ñandú", "漢字", "🙂", "ing", "er", "x", "12", " of", "�"])
 
 
-def in_chunks(text, size):
+def in_chunks(text, size, block=3):
     """Encode one text chunk by chunk, as the distributed scan does."""
     text = (" " + text).replace(" ", "▁")
     bounds = [(at, min(len(text), at + size)) for at in range(0, len(text), size)]
-    path = settle([PIECES.transfer(text, *b) for b in bounds])
+    matrices = [PIECES.transfer(text, *b) for b in bounds]
+    blocks = [matrices[at : at + block] for at in range(0, len(matrices), block)]
+    ends = settle([reduce(combine, b) for b in blocks])
+    path = [way for b, end in zip(blocks, ends, strict=True) for way in settle(b, end)]
+    assert path == settle(matrices)
     return [i for b, (entry, leave) in zip(bounds, path, strict=True) for i in PIECES.trace(text, *b, entry, leave)[0]]
 
 
@@ -32,6 +39,12 @@ def test_chunks_give_the_ids_of_the_library(text, size):
     assert in_chunks(text, size) == LIBRARY.encode(text)
 
 
+def test_products_of_matrices_are_associative():
+    text = "▁the▁giant▁of▁Straße▁" * 12
+    one, two, three = (PIECES.transfer(text, at, at + 70) for at in (0, 70, 140))
+    assert combine(combine(one, two), three) == combine(one, combine(two, three)) != []
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.text(alphabet="abet rsin", min_size=1, max_size=200))
 def test_texts_of_few_letters(text):
@@ -42,7 +55,7 @@ def test_texts_of_few_letters(text):
 def test_documents_of_all_sizes_round_trip(spark, chunk):
     texts = [None, "", "a", " lead and trail  ", "one two\n" * 100, "x" * 500, "汉" * 299, "giant " * 400, "giant " * 400]
     documents = spark.createDataFrame([(i // 2, t, i) for i, t in enumerate(texts)], "doc_id int, text string, part int")
-    encoded = encode_documents(documents, default_vocabulary(), chunk).cache()
+    encoded = encode_documents(documents, default_vocabulary(), chunk, block=4).cache()
     assert encoded.where("not intact").count() == 0
     ids, back = {}, {}
     for row in encoded.where("doc_id = 2").orderBy("part").collect():
