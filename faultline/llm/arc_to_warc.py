@@ -29,9 +29,10 @@ ARC_FIELDS = {
     b"1": ("ip", "date", "mime", "length"),
     b"2": ("ip", "date", "mime", "status", "checksum", "location", "offset", "file", "length"),
 }
-RECORDS_PER_FILE = 10_000
 #: Bytes of records handed on at once.
 BATCH_BYTES = 4_000_000
+#: Such portions in one WARC file.
+PORTIONS_PER_FILE = 250
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 PARSED = (
@@ -104,15 +105,23 @@ def parse_arc(path: str, content: bytes) -> Iterator[tuple]:
         at = end + 1 + size
 
 
+def _gzip_member(data: bytes) -> bytes:
+    packer = zlib.compressobj(wbits=31)
+    return packer.compress(data) + packer.flush()
+
+
 def _inflate(content: bytes) -> Iterator[bytes]:
-    """The text of all gzip members, piece by piece."""
-    while content:
+    """The text of all gzip members, piece by piece; zeros may pad the end of a member."""
+    at, whole = 0, memoryview(content)
+    while at < len(whole):
+        if not whole[at]:
+            at += 1
+            continue
         member = zlib.decompressobj(31)
-        while content and not member.eof:
-            yield member.decompress(content, 1 << 20)
-            content = member.unconsumed_tail or member.unused_data
-        if not content.strip(b"\0"):
-            break
+        while at < len(whole) and not member.eof:
+            piece = whole[at : at + 16_384]
+            yield member.decompress(piece)
+            at += len(piece) - len(member.unused_data)
 
 
 def _batched(rows: Iterator[tuple], schema: pa.Schema, sizes: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
@@ -197,6 +206,9 @@ def warc_record(row: dict) -> bytes:
 def write_warc(archives: DataFrame, path: str, order_header: str | None = None) -> None:
     """Convert ARC files to gzipped WARC files in the new folder ``path``.
 
+    Every record is a gzip member of its own, as WARC readers expect: a record can be read
+    from its offset alone.  Files end after about a gigabyte of records, not after a number.
+
     Of responses with equal payloads the latest stays whole; the others keep their HTTP head
     and refer to it.  The latest has the highest number in the HTTP header ``order_header``, if
     one is named, then the last date.  The table of repeated payloads is written first, so that the planner
@@ -220,17 +232,29 @@ def write_warc(archives: DataFrame, path: str, order_header: str | None = None)
     joined = records.join(known, same, "left").withColumn("refers_to", refers).drop("digest", "latest_id")
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("value", pa.binary())])
-        rows = ((warc_record(row),) for batch in batches for row in batch.to_pylist())
-        return _batched(rows, schema, (0,))
-
-    # Every record ends with two line ends, which the text writer puts between its rows.
+        schema, held, size = pa.schema([("value", pa.binary())]), [], 0
+
+        def portion() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], schema=schema)
+
+        for batch in batches:
+            for at in range(batch.num_rows):
+                record = warc_record(batch.slice(at, 1).to_pylist()[0])
+                held.append(_gzip_member(record + b"\r\n\r\n"))
+                size += len(record)
+                if size > BATCH_BYTES:
+                    yield portion()
+                    held, size = [], 0
+        if held:
+            yield portion()
+
+    # The text writer puts bytes as they are and ends each row with a separator: an empty member.
     (
         joined.mapInArrow(render, "value binary")
         .select(F.col("value").cast("string"))
-        .write.option("lineSep", "\r\n\r\n")
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .write.option("encoding", "ISO-8859-1")
+        .option("lineSep", _gzip_member(b"").decode("latin-1"))
+        .option("maxRecordsPerFile", PORTIONS_PER_FILE)
         .text(path)
     )
 

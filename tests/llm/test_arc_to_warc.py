@@ -1,6 +1,7 @@
 """ARC files of both versions, written by hand, through conversion and back; all pages are made up."""
 
 import gzip
+import zlib
 
 import pytest
 
@@ -43,6 +44,23 @@ def test_conversion_keeps_every_record_and_refers_copies_to_the_latest(spark):
     assert rows["http://x/a b"].date == "2001-01-01T00:00:00Z"
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark):
+    pages = [(b"http://x/%d" % i, b"20010101000000", http(b"page %d" % i * 900)) for i in range(40)]
+    folder = scratch_path(spark, "warc-members")
+    write_warc(spark.createDataFrame([("a.arc", arc(1, pages))], "path string, content binary"), folder)
+    found = []
+    for file in spark.read.format("binaryFile").load(folder).collect():
+        rest = bytes(file.content)
+        assert gzip.decompress(rest).count(b"WARC/1.1\r\n") == 41
+        while rest:
+            member = zlib.decompressobj(31)
+            record, rest = member.decompress(rest), member.unused_data
+            if record:
+                assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+                found += [row[2] for row in parse_warc("alone", record)]
+    assert sorted(found) == sorted(["filedesc://f.arc", *(f"http://x/{i}" for i in range(40))])
+
+
 def test_a_cut_record_is_kept_and_a_damaged_line_is_an_error(spark):
     whole = arc(1, [(b"http://x/", b"20010101000000", http(b"payload"))])
     cut = spark.createDataFrame([("c.arc", whole[:-4])], "path string, content binary")
