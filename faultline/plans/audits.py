@@ -15,13 +15,11 @@ from faultline.operators.staging import persist_parsed
 from faultline.plans.error_reports import error_documents, request_ips
 from faultline.plans.ingest import ingest, quarantine_of
 from faultline.schemas import ERROR_DOCUMENT, prune, struct_of
-from faultline.session import load_table, scratch_path
+from faultline.session import cut_lineage, load_table, scratch_path
 from faultline.sinks.files import read_staged, replace_staged
 from faultline.sinks.tables import ensure_database, replace_table
 from faultline.sources.tables import entity_docs, error_files, staged_errors
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def error_file_listing(spark: SparkSession, root: str) -> DataFrame:
     """Compare the folder of raw exports with the object store's own listing, path by path.
@@ -74,27 +72,32 @@ def error_export_day_counts(spark: SparkSession, root: str) -> DataFrame:
 def bursts(events: DataFrame, quiet_minutes: int = 30) -> DataFrame:
     """Group ``ip, at, class`` (``at`` in microseconds) into bursts separated by quiet time.
 
-    Windows run inside one address and day; what they need of earlier days is carried in
-    one row per address and day, so an address with very many errors is not one task's.
+    Events of one slot as long as the quiet time always share a burst, so they are counted
+    together before any shuffle.  The window then runs over an address's slots, at most 48 a
+    day for half an hour, however many errors the address has.
     """
     quiet = quiet_minutes * 60_000_000
-    events = events.withColumn("day", F.floor(F.col("at") / MICROS_PER_DAY))
-    before = Window.partitionBy("ip").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("ip", "day").orderBy("at")
-    ends = events.groupBy("ip", "day").agg(F.max("at").alias("end"))
-    ends = ends.select("ip", "day", F.max("end").over(before).alias("day_before"))
-    last = F.coalesce(F.lag("at").over(inside), "day_before")
-    starts = events.join(ends, ["ip", "day"]).withColumn(
-        "start", F.when(last.isNull() | (F.col("at") - last > quiet), F.col("at"))
+    slot = F.floor(F.col("at") / max(quiet, 1)).alias("slot")
+    counted = events.groupBy("ip", slot, "class").agg(
+        F.min("at").alias("start"), F.max("at").alias("end"), F.count("*").alias("documents")
     )
-    carried = starts.groupBy("ip", "day").agg(F.max("start").alias("start"))
-    carried = carried.select("ip", "day", F.max("start").over(before).alias("start_before"))
-    so_far = F.max("start").over(inside.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # Both the slots and the result read it; the events are parsed once.
+    counted = cut_lineage(counted)
+    slots = counted.groupBy("ip", "slot").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    in_time = Window.partitionBy("ip").orderBy("slot")
+    last = F.lag("end").over(in_time)
+    opens = slots.withColumn("opens", F.when(last.isNull() | (F.col("start") - last > quiet), F.col("start")))
+    numbered = opens.select("ip", "slot", F.max("opens").over(in_time).alias("opened"))
     return (
-        starts.join(carried, ["ip", "day"])
-        .withColumn("burst", F.coalesce(so_far, "start_before"))
-        .groupBy("ip", "burst")
-        .agg(F.max("at").alias("end"), F.count("*").alias("documents"), F.countDistinct("class").alias("error_classes"))
+        counted.join(numbered, ["ip", "slot"])
+        .groupBy("ip", "opened")
+        .agg(
+            F.min("start").alias("burst"),
+            F.max("end").alias("end"),
+            F.sum("documents").alias("documents"),
+            F.countDistinct("class").alias("error_classes"),
+        )
+        .drop("opened")
     )
 
 

@@ -56,19 +56,20 @@ def test_staging_audit(spark, root):
     assert bag(audits.staging_audit(spark, root).collect()) == rows
 
 
-def test_bursts_equal_a_walk_in_time_order(spark):
+@pytest.mark.parametrize("quiet", [0, 7, 30])
+def test_bursts_equal_a_walk_in_time_order(spark, quiet):
     generator = random.Random(5)
     events = [(ip, generator.randrange(4 * 86_400) * 1_000_000, generator.choice(["E", "F", None])) for ip in "ab" for _ in range(300)]
-    events += [("c", t * 86_400_000_000, "E") for t in (0, 5, 5)]
+    events += [("c", t * 86_400_000_000, "E") for t in (-1, 0, 5, 5)]
     expected = Counter()
     for ip in "abc":
         runs = []
         for _, at, kind in sorted((e for e in events if e[0] == ip), key=lambda e: e[1]):
-            if not runs or at - runs[-1][-1][0] > 30 * 60_000_000:
+            if not runs or at - runs[-1][-1][0] > quiet * 60_000_000:
                 runs.append([])
             runs[-1].append((at, kind))
         expected.update((ip, r[0][0], r[-1][0], len(r), len({k for _, k in r if k})) for r in runs)
-    got = audits.bursts(spark.createDataFrame(events, "ip string, at long, class string"))
+    got = audits.bursts(spark.createDataFrame(events, "ip string, at long, class string"), quiet)
     assert bag(got.collect()) == expected
 
 
