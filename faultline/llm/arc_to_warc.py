@@ -31,8 +31,8 @@ ARC_FIELDS = {
 }
 #: Bytes of records handed on at once.
 BATCH_BYTES = 4_000_000
-#: Such portions in one WARC file.
-PORTIONS_PER_FILE = 250
+#: Such portions in one WARC file; a reader's task holds a whole compressed file.
+PORTIONS_PER_FILE = 64
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 PARSED = (
@@ -207,7 +207,7 @@ def write_warc(archives: DataFrame, path: str, order_header: str | None = None)
     """Convert ARC files to gzipped WARC files in the new folder ``path``.
 
     Every record is a gzip member of its own, as WARC readers expect: a record can be read
-    from its offset alone.  Files end after about a gigabyte of records, not after a number.
+    from its offset alone.  Files end after about 256 MB of records, not after a number.
 
     Of responses with equal payloads the latest stays whole; the others keep their HTTP head
     and refer to it.  The latest has the highest number in the HTTP header ``order_header``, if
@@ -271,7 +271,8 @@ def parse_warc(path: str, content: bytes) -> Iterator[tuple]:
             held = held.lstrip(b"\r\n")
             if b"\r\n\r\n" in held:
                 continue
-            if not (more := next(pieces, None)):
+            # A member may be empty, and a piece may end in its head: neither is the end of the file.
+            if (more := next(pieces, None)) is None:
                 return
             held += more
         lines = held[:end].decode().split("\r\n")

@@ -1,6 +1,7 @@
 """ARC files of both versions, written by hand, through conversion and back; all pages are made up."""
 
 import gzip
+import random
 import zlib
 
 import pytest
@@ -61,6 +62,15 @@ def test_each_record_is_a_gzip_member_of_its_own(spark):
     assert sorted(found) == sorted(["filedesc://f.arc", *(f"http://x/{i}" for i in range(40))])
 
 
+def test_records_after_an_empty_member_are_read(spark):
+    # Pages that do not repeat inside, so that one task writes several portions.
+    pages = [(b"http://x/%d" % i, b"20010101000000", http(random.Random(i).randbytes(1_000_000))) for i in range(10)]
+    folder = scratch_path(spark, "warc-portions")
+    write_warc(spark.createDataFrame([("a.arc", arc(1, pages))], "path string, content binary").coalesce(1), folder)
+    read = read_warc(spark, folder).where("record_type = 'response'").select("target_uri", "payload_bytes").collect()
+    assert sorted(map(tuple, read)) == [(f"http://x/{i}", 1_000_000) for i in range(10)]
+
+
 def test_a_cut_record_is_kept_and_a_damaged_line_is_an_error(spark):
     whole = arc(1, [(b"http://x/", b"20010101000000", http(b"payload"))])
     cut = spark.createDataFrame([("c.arc", whole[:-4])], "path string, content binary")
