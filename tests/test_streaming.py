@@ -101,3 +101,27 @@ def test_each_new_exception_class_gives_one_alert(spark, tmp_path):
     land(spark, folder, [("0.json", error("A", "a ", 1.50))])
     assert run() == sorted([*first, ("a ", "0.json"), ("1.5", "0.json")])
     assert len(run()) == 4
+
+
+def test_upserts_write_one_file_for_each_partition(spark, tmp_path):
+    ensure_database(spark, "few_files", str(tmp_path))
+    for _ in range(2):
+        changed = spark.range(0, 500, 1, 4).selectExpr("id as k", "1 as n")
+        upsert(changed, "few_files.latest", ["k"], changed_rows_win(["k"]))
+        files = spark.table("few_files.latest").select("bucket", "_metadata.file_path").distinct()
+        assert files.count() == files.select("bucket").distinct().count()
+
+
+def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
+    folder, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    ensure_database(spark, "few_states", out)
+    land(spark, folder, [("a.json", doc("1.1.1.1", "2024-05-01T10:00:00Z"))])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        jobs.stream_ip_counts(landed_file_stream(spark, folder), "few_states.ips", f"{out}/ck").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (tmp_path / "out/ck/state/0").iterdir() if p.name.isdigit()]) == cores
