@@ -34,6 +34,9 @@ def run_timestamp() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+#: Commits of one run.  Each has a fixed cost, so the batches of long runs share them.
+MOST_COMMITS = 32
+
 QUARANTINE = "file_path string, reason string, batch_no long, staged_at timestamp"
 REPORT = "batch_no long, files long, rows long, quarantined long, staged_at timestamp"
 
@@ -89,7 +92,9 @@ def ingest(
     (files, rows, quarantined), also appended to ``report`` when given.
 
     With ``batches_per_commit`` so many batches are parsed and appended at a time, and an
-    interrupted run keeps what it finished; without it all files are one commit.  For several
+    interrupted run keeps what it finished; without it all files are one commit.  Runs that
+    would need more than ``MOST_COMMITS`` commits take more batches at a time, so an
+    interruption costs at most that share of the work.  For several
     commits the files are first copied to a folder for each, so their number does not change
     how often ``files`` is scanned.  ``parse_partitions`` spreads files over so many tasks,
     which helps when they are stored in few row groups.
@@ -100,9 +105,13 @@ def ingest(
     report = report or scratch_path(spark, "ingest-report")
     # The chosen listing is narrow; materialising it once keeps its ordinals
     # fixed and cuts the lineage back to the listing.
-    commit = F.floor(F.col("batch_no") / batches_per_commit) if batches_per_commit else F.lit(0)
-    listed = manifest.select(F.col("path").alias("file_path"), "ordinal", "batch_no", commit.cast("long").alias("commit_no"))
-    listed = cut_lineage(listed)
+    listed = cut_lineage(manifest.select(F.col("path").alias("file_path"), "ordinal", "batch_no"))
+    commit = F.lit(0)
+    if batches_per_commit:
+        first, last = listed.agg(F.min("batch_no"), F.max("batch_no")).first()
+        batches = last - first + 1 if last is not None else 0
+        commit = F.floor((F.col("batch_no") - F.lit(first)) / max(batches_per_commit, -(-batches // MOST_COMMITS)))
+    listed = listed.withColumn("commit_no", commit.cast("long"))
     commits = sorted(r[0] for r in listed.select("commit_no").distinct().collect()) or [0]
     chosen = _chosen(files, listed)
     if len(commits) > 1:
