@@ -9,7 +9,7 @@ from faultline.streaming import jobs
 from faultline.sinks.partitions import upsert
 from faultline.sinks.tables import ensure_database
 from faultline.streaming.sinks import changed_rows_win, counts_add_up, read_batches
-from faultline.streaming.sources import LANDED_FILES_SCHEMA, landed_file_stream
+from faultline.streaming.sources import LANDED_FILES_SCHEMA, error_file_stream, landed_file_stream, many_small_files
 
 
 def doc(ip, occurred):
@@ -125,3 +125,21 @@ def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([p for p in (tmp_path / "out/ck/state/0").iterdir() if p.name.isdigit()]) == cores
+
+
+def test_small_raw_files_are_listed_and_read_in_few_tasks(spark, tmp_path):
+    folder, out = tmp_path / "raw", str(tmp_path / "out")
+    folder.mkdir()
+    cores, count = spark.sparkContext.defaultParallelism, 400
+    for number in range(count):
+        (folder / f"{number}.json").write_text(doc(f"10.0.0.{number}", "2024-05-01T10:00:00Z"))
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    with many_small_files(spark):
+        query = jobs.stream_ingest(error_file_stream(spark, str(folder)), f"{out}/staging", f"{out}/q", f"{out}/ck")
+        query.awaitTermination()
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    assert read_batches(spark, f"{out}/staging").count() == count
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= 4 * cores
