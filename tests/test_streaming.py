@@ -143,3 +143,12 @@ def test_small_raw_files_are_listed_and_read_in_few_tasks(spark, tmp_path):
     stages = [s for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds]
     tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
     assert tasks and max(tasks) <= 4 * cores
+
+
+def test_upserts_deal_partitions_to_several_tasks(spark, tmp_path):
+    ensure_database(spark, "many_writers", str(tmp_path))
+    for _ in range(2):
+        changed = spark.range(0, 500, 1, 4).selectExpr("id as k", "1 as n")
+        upsert(changed, "many_writers.latest", ["k"], changed_rows_win(["k"]))
+        names = spark.table("many_writers.latest").select("_metadata.file_name").distinct().collect()
+        assert len({name.split("-")[1] for (name,) in names}) > 1
