@@ -39,6 +39,18 @@ def test_ingest_restarts_without_loss_or_repeats(spark, tmp_path):
     assert quarantine == {"b.json": "empty", "d.json": "malformed_json"}
 
 
+def test_micro_batches_of_an_ingest_share_one_parse_plan(spark, tmp_path, monkeypatch):
+    folder, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for name in "ab":
+        land(spark, folder, [(f"{name}.json", doc("1.1.1.1", "2024-05-01T10:00:00Z"))])
+    built, parse = [], jobs.parse_for_staging
+    monkeypatch.setattr(jobs, "parse_for_staging", lambda *args, **named: built.append(1) or parse(*args, **named))
+    query = jobs.stream_ingest(landed_file_stream(spark, folder), f"{out}/staging", f"{out}/q", f"{out}/ck")
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 1 and len(built) == 1
+    assert sorted(r["source_file"] for r in read_batches(spark, f"{out}/staging").collect()) == ["a.json", "b.json"]
+
+
 def test_watermark_closes_hours_and_drops_late_files(spark, tmp_path):
     folder, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(spark, folder, [("a.json", doc("x", "2024-05-01T10:15:00Z")), ("b.json", doc("x", "2024-05-01T10:45:00+00:00"))])
